@@ -551,3 +551,58 @@ SELECT user_id, recency_days, frequency, monetary,
        CAST((5 * row_number() OVER (ORDER BY frequency, user_id) + n.n - 1) // n.n AS INTEGER) AS f_score,
        CAST((5 * row_number() OVER (ORDER BY monetary, user_id) + n.n - 1) // n.n AS INTEGER) AS m_score
 FROM b, n ORDER BY user_id"""
+
+LOAD_USERS_SQL = _with(LOADED_USERS_CTE) + " SELECT * FROM users ORDER BY user_id"
+
+LOAD_SESSIONS_SQL = _with(LOADED_SESSIONS_CTE) + " SELECT * FROM sessions ORDER BY session_id"
+
+LOAD_EVENTS_SQL = _with(LOADED_EVENTS_CTE) + " SELECT * FROM events ORDER BY event_id"
+
+LOAD_ORDERS_SQL = _with(LOADED_ORDERS_CTE) + " SELECT * FROM orders ORDER BY order_id"
+
+CLEAN_EVENT_CART_VALUES_SQL = f"""
+SELECT event_id, session_id, user_id, event_type, event_timestamp, restaurant_id, item_id,
+       {_AMOUNT} AS cart_value, city, device_type
+FROM app_events"""
+
+_PERIOD_ROWS = """
+p AS (SELECT user_id, CAST(floor((order_date - DATE '2024-01-01') / 30) AS INTEGER) AS k, order_date,
+             order_value
+      FROM orders WHERE user_id IS NOT NULL AND order_date IS NOT NULL)"""
+
+LOAD_USER_SEGMENTS_SQL = _with(LOADED_ORDERS_CTE, _PERIOD_ROWS, f"""
+g AS (SELECT user_id, k, count(*) AS n, {_mean_money('order_value')} AS v, max(order_date) AS last
+      FROM p WHERE k BETWEEN 0 AND 5 GROUP BY user_id, k)""") + """
+SELECT user_id, CAST(date_trunc('month', DATE '2024-01-01' + 30 * k) AS DATE) AS segment_month,
+       CASE WHEN n >= 8 THEN 'power' WHEN n >= 4 THEN 'regular' ELSE 'casual' END AS segment,
+       CAST(n AS INTEGER) AS orders_30d, v AS avg_order_value, last AS last_order_date
+FROM g ORDER BY 1, 2"""
+
+TABLE_ROW_COUNTS_SQL = _with(LOADED_USERS_CTE, LOADED_SESSIONS_CTE, LOADED_EVENTS_CTE, LOADED_ORDERS_CTE,
+                             _PERIOD_ROWS) + """
+SELECT 'users' AS table_name, count(*) AS row_count FROM users
+UNION ALL SELECT 'sessions', count(*) FROM sessions
+UNION ALL SELECT 'events', count(*) FROM events
+UNION ALL SELECT 'orders', count(*) FROM orders
+UNION ALL SELECT 'user_segments', count(*) FROM (SELECT DISTINCT user_id, k FROM p WHERE k BETWEEN 0 AND 5)"""
+
+STREAM_DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(event_timestamp AS DATE) AS activity_date, count(DISTINCT user_id) AS dau
+FROM app_events WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+STREAM_FUNNEL_SQL = f"""
+SELECT {_clean('event_type')} AS event_type, count(DISTINCT user_id) AS total_users
+FROM app_events WHERE user_id IS NOT NULL AND {_clean('event_type')} IN ({_STEP_LIST})
+GROUP BY 1 ORDER BY list_position([{_STEP_LIST}], {_clean('event_type')})"""
+
+STREAM_SESSION_ABANDONMENT_SQL = _with(LOADED_EVENTS_CTE, _FLAGS) + """
+SELECT session_id, CAST(reached_cart AS INTEGER) AS reached_cart,
+       CAST(completed_order AS INTEGER) AS completed_order, cart_value,
+       CASE WHEN reached_cart = 1 AND completed_order = 0 THEN 1 ELSE 0 END AS abandoned
+FROM flags ORDER BY session_id"""
+
+STREAM_HOURLY_REVENUE_SQL = _with(LOADED_ORDERS_CTE) + f"""
+SELECT date_trunc('hour', order_timestamp) AS window_start,
+       date_trunc('hour', order_timestamp) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS total_orders, {_money('sum(order_value)')} AS total_revenue
+FROM orders WHERE order_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1"""
