@@ -87,21 +87,23 @@ def power_users(users: DataFrame, orders: DataFrame, min_orders: int = 8, k: int
 
 
 def periodic_segments(orders: DataFrame, start="2024-01-01", periods: int = 6,
-                      days: int = 30) -> DataFrame:
+                      days: int = 30, exact_mean: bool = False) -> DataFrame:
     """Per buyer and fixed-length period: order count, mean value, last date and tier.
 
     Period k covers ``start + k*days`` to ``start + (k+1)*days - 1``; later orders are dropped.
     ``segment_month`` labels a period by the month it starts in, so two periods can share a label.
+    The mean is a double, or with ``exact_mean`` an unrounded decimal with 12 places, which keeps
+    a later rounding to cents exact.
     """
     begin = _date(start)
     index = F.floor(F.datediff("order_date", begin) / days).cast("int")
+    mean = F.try_divide(F.sum("order_value"), F.count("order_value").cast("decimal(20,0)"))
     grouped = (orders.filter(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
                .withColumn("_period", index)
                .filter(F.col("_period").between(0, periods - 1))
                .groupBy("user_id", "_period")
                .agg(F.count("*").cast("int").alias("orders_30d"),
-                    F.try_divide(F.sum("order_value").cast("double"),
-                                 F.count("order_value")).alias("avg_order_value"),
+                    (mean if exact_mean else mean.cast("double")).alias("avg_order_value"),
                     F.max("order_date").alias("last_order_date")))
     period_start = F.date_add(begin, F.col("_period") * days)
     return (grouped.select(

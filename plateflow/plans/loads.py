@@ -73,9 +73,10 @@ def load_user_segments(warehouse: Warehouse, orders: DataFrame, export_dir: str,
                        start: str = SEGMENT_START) -> DataFrame:
     """Export periodic segment rows as a headed CSV and append the file to ``user_segments``.
 
-    The file's column order differs from the table's; columns are bound by header name.
+    The file's column order differs from the table's; columns are bound by header name. The file
+    carries the unrounded mean, which the load rounds to cents.
     """
-    rows = periodic_segments(orders, start)
+    rows = periodic_segments(orders, start, exact_mean=True)
     write_csv(rows, export_dir, columns=SEGMENT_EXPORT_COLUMNS)
     warehouse.append("user_segments", read_csv(warehouse.spark, export_dir, USER_SEGMENTS))
     return warehouse.table("user_segments")

@@ -20,7 +20,6 @@ from plateflow.operators.loading import normalize_events, normalize_orders
 from plateflow.plans.tables import RAW_EVENTS, RAW_ORDERS
 from plateflow.schemas import EVENTS, ORDERS
 from plateflow.session import fresh_dir
-from plateflow.sources.parquet import table_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -37,7 +36,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table as they land in ``folder`` (``<name>*.parquet``)."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
