@@ -6,6 +6,8 @@ so a busy session or user never concentrates raw events in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +63,17 @@ def abandonment_summary(abandonment_row: DataFrame) -> DataFrame:
 
 
 def user_abandonment_rate(events: DataFrame, cart: str = CART_STEP,
-                          complete: str = COMPLETE_STEP) -> DataFrame:
-    """Users who carted and never completed, over users who carted, across all their sessions."""
-    per_user = (events.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+                          complete: str = COMPLETE_STEP, by: Sequence[str] = ()) -> DataFrame:
+    """Users who carted and never completed, over users who carted, across all their sessions.
+
+    ``by`` slices by event columns (such as device_type); a user then counts in each slice with
+    the events of that slice.
+    """
+    per_user = (events.filter(F.col("user_id").isNotNull()).groupBy("user_id", *by)
                 .agg(F.bool_or(F.col("event_type") == cart).alias("carted"),
                      F.bool_or(F.col("event_type") == complete).alias("completed")))
-    counts = per_user.agg(
+    counts = per_user.groupBy(*by).agg(
         F.count_if(F.col("carted")).alias("carted_users"),
         F.count_if(F.col("carted") & ~F.col("completed")).alias("abandoned_users"))
-    return counts.select("carted_users", "abandoned_users",
+    return counts.select(*by, "carted_users", "abandoned_users",
                          pct("abandoned_users", "carted_users").alias("user_abandonment_rate_pct"))

@@ -9,6 +9,8 @@ of distinct users active in the trailing seven days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +43,17 @@ def dau_trend(active_rows: DataFrame, days: int = 30) -> DataFrame:
             .orderBy(F.desc("activity_date")).limit(days).select("activity_date", "DAU"))
 
 
-def daily_active_users_by_device(events: DataFrame) -> DataFrame:
-    """Distinct users per date and event device; a user on two devices counts under both."""
+def daily_active_users(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct users per event date, optionally per ``by`` event columns (a user counts in each)."""
     return (events.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-            .groupBy(day_of("event_timestamp").alias("activity_date"), "device_type")
+            .groupBy(day_of("event_timestamp").alias("activity_date"), *by)
             .agg(F.count_distinct("user_id").alias("dau"))
-            .orderBy("activity_date", F.asc_nulls_first("device_type")))
+            .orderBy("activity_date", *[F.asc_nulls_first(c) for c in by]))
+
+
+def daily_active_users_by_device(events: DataFrame) -> DataFrame:
+    """Distinct users per date and event device; a user on two devices counts under both."""
+    return daily_active_users(events, ["device_type"])
 
 
 def rolling_active_users(events: DataFrame, window_days: int = 7) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plateflow.functions import clean_text, parse_amount, parse_flag
 from plateflow.schemas import EVENTS, ORDERS, SESSIONS
@@ -52,6 +53,13 @@ def normalize_orders(raw: DataFrame) -> DataFrame:
                       *([FILE_ORDER] if FILE_ORDER in raw.columns else []))
 
 
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Turn NaN into NULL in every float and double column, so NaN never reaches a typed table."""
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    return df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in floating else F.col(c)
+                       for c in df.columns])
+
+
 def first_per_key(rows: DataFrame, key: str, order: str | None = None) -> DataFrame:
     """One row per non-NULL key.
 

@@ -49,6 +49,12 @@ def retention_by_channel(events: DataFrame, users: DataFrame, max_week: int = 4)
             .select("channel", "week_number", "active_users", "retention_rate_pct"))
 
 
+def retention_by_cohort(retention_rows: DataFrame) -> DataFrame:
+    """Retention curves: each cohort's rate per week, in cohort and week order."""
+    return (retention_rows.select("cohort_month", "week_number", "retention_rate_pct")
+            .orderBy("cohort_month", "week_number"))
+
+
 def best_retention_cohort(retention_rows: DataFrame, week: int = 4) -> DataFrame:
     """The cohort with the highest rate in ``week``; ties go to the earliest cohort."""
     return (retention_rows.filter(F.col("week_number") == week)

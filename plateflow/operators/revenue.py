@@ -6,6 +6,8 @@ Buyers are reduced to distinct user ids before any join with users or events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,16 +78,26 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("order_date")))
 
 
-def total_users(users: DataFrame) -> DataFrame:
-    """Distinct non-NULL user ids; repeated rows and profile updates count once."""
-    return users.agg(F.count_distinct("user_id").alias("total_users"))
+def total_users(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-NULL user ids, optionally per ``by`` profile columns; repeats count once."""
+    return users.groupBy(*by).agg(F.count_distinct("user_id").alias("total_users"))
+
+
+def order_totals(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Order count, revenue and mean order value, optionally sliced by ``by`` order columns."""
+    return orders.groupBy(*by).agg(F.count("order_id").alias("total_orders"),
+                                   round_money(F.sum("order_value")).alias("total_revenue"),
+                                   exact_mean_money("order_value").alias("avg_order_value"))
 
 
-def conversion_rate(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Registered users with at least one order, over all registered users."""
-    flagged = users.select("user_id").join(_buyers(orders), "user_id", "left")
-    return (flagged.agg(F.count("user_id").alias("total_users"),
-                        F.count("_buyer").alias("converted_users"))
+def conversion_rate(users: DataFrame, orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Registered users with at least one order, over all registered users.
+
+    ``by`` slices by user profile columns, such as city or channel.
+    """
+    flagged = users.select("user_id", *by).join(_buyers(orders), "user_id", "left")
+    return (flagged.groupBy(*by).agg(F.count("user_id").alias("total_users"),
+                                     F.count("_buyer").alias("converted_users"))
             .withColumn("conversion_rate_pct", pct("converted_users", "total_users")))
 
 
@@ -113,11 +125,11 @@ def conversion_by_device(events: DataFrame, orders: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("conversion_rate_pct"), F.asc_nulls_first("device_type")))
 
 
-def repeat_order_rate(orders: DataFrame) -> DataFrame:
-    """Orders not flagged as a buyer's first (false or unknown), over all orders."""
+def repeat_order_rate(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Orders not flagged as a buyer's first (false or unknown), over all orders, per ``by``."""
     repeat = ~F.coalesce(F.col("is_first_order"), F.lit(False))
-    return (orders.agg(F.count("order_id").alias("total_orders"),
-                       F.count_if(repeat).alias("repeat_orders"))
+    return (orders.groupBy(*by).agg(F.count("order_id").alias("total_orders"),
+                                    F.count_if(repeat).alias("repeat_orders"))
             .withColumn("repeat_order_rate_pct", pct("repeat_orders", "total_orders")))
 
 

@@ -136,6 +136,10 @@ b AS (SELECT cohort_month, active_users AS base FROM c WHERE week_number = 0)"""
 SELECT c.cohort_month, c.week_number, c.active_users, {_pct('c.active_users', 'b.base')} AS retention_rate_pct
 FROM c LEFT JOIN b USING (cohort_month) ORDER BY 1, 2"""
 
+RETENTION_BY_COHORT_SQL = f"""
+SELECT cohort_month, week_number, retention_rate_pct FROM ({WEEKLY_RETENTION_SQL})
+ORDER BY cohort_month, week_number"""
+
 BEST_RETENTION_COHORT_SQL = f"""
 SELECT cohort_month, retention_rate_pct FROM ({WEEKLY_RETENTION_SQL})
 WHERE week_number = 4 ORDER BY retention_rate_pct DESC, cohort_month LIMIT 1"""

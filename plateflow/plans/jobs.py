@@ -104,6 +104,10 @@ def weekly_retention_report(spark: SparkSession, root: str) -> DataFrame:
     return retention.weekly_retention(loaded_events(spark, root, unique=False))
 
 
+def retention_by_cohort_report(spark: SparkSession, root: str) -> DataFrame:
+    return retention.retention_by_cohort(weekly_retention_report(spark, root))
+
+
 def best_retention_cohort_report(spark: SparkSession, root: str) -> DataFrame:
     return retention.best_retention_cohort(weekly_retention_report(spark, root))
 

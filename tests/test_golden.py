@@ -211,3 +211,26 @@ def test_inactivity_visits_cut_on_gaps_only(spark, root):
     # s03 crosses midnight and stays one visit; every session is its own visit.
     assert len(by_user["u1"]) == 5 and len(by_user["u2"]) == 3
     assert (dt.datetime(2024, 1, 31, 23, 58), 7) in by_user["u1"]
+
+
+def test_measures_slice_by_columns(spark, root):
+    from plateflow.operators import abandonment, activity, revenue
+    from plateflow.plans.tables import loaded_events, loaded_orders, loaded_users
+    users, orders = loaded_users(spark, root), loaded_orders(spark, root)
+    by_channel = {r.channel: tuple(r)[1:] for r in revenue.conversion_rate(users, orders, ["channel"]).collect()}
+    assert by_channel == {"organic": (2, 2, 100.0), "referral": (1, 0, 0.0), "social": (2, 0, 0.0)}
+    by_method = {r.payment_method: r.total_orders for r in revenue.order_totals(orders, ["payment_method"]).collect()}
+    assert by_method == {"upi": 3, "card": 1, "cod": 1}
+    events = loaded_events(spark, root)
+    by_device = {r.device_type: tuple(r)[1:] for r in
+                 abandonment.user_abandonment_rate(events, by=["device_type"]).collect()}
+    assert by_device == {"android": (2, 1, 50.0), "ios": (1, 0, 0.0), "web": (0, 0, None)}
+    jan20 = [tuple(r) for r in activity.daily_active_users(events, ["device_type"]).collect()
+             if r.activity_date == dt.date(2024, 1, 20)]
+    assert jan20 == [(dt.date(2024, 1, 20), "android", 1)]
+
+
+def test_nan_becomes_null_before_loading(spark):
+    from plateflow.operators.loading import nan_to_null
+    df = spark.createDataFrame([(1, float("nan")), (2, 1.5), (3, None)], "id int, v double")
+    assert [r.v for r in nan_to_null(df).orderBy("id").collect()] == [None, 1.5, None]

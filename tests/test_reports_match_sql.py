@@ -19,6 +19,7 @@ CASES = {
                                      sql.DAILY_ACTIVE_USERS_BY_DEVICE_SQL),
     "weekly_retention": (jobs.weekly_retention_report, sql.WEEKLY_RETENTION_SQL),
     "best_retention_cohort": (jobs.best_retention_cohort_report, sql.BEST_RETENTION_COHORT_SQL),
+    "retention_by_cohort": (jobs.retention_by_cohort_report, sql.RETENTION_BY_COHORT_SQL),
     "retention_heatmap": (jobs.retention_heatmap_report, sql.RETENTION_HEATMAP_SQL),
     "retention_by_channel": (jobs.retention_by_channel_report, sql.RETENTION_BY_CHANNEL_SQL),
     "order_cohorts": (jobs.order_cohorts_report, sql.ORDER_COHORTS_SQL),
