@@ -38,11 +38,14 @@ class Warehouse:
         return self.columns()
 
     def columns(self) -> DataFrame:
-        """One row per table and column with its type and 1-based position, as the catalog has it."""
+        """One row per table and column with its type and 1-based position, as the catalog has it.
+
+        Types use Spark's short names, with ``long`` for 64-bit integers.
+        """
         rows = []
         for name in TABLES:
-            for i, col in enumerate(self.spark.catalog.listColumns(name, self.database), start=1):
-                rows.append((name, col.name, col.dataType, i))
+            for i, col in enumerate(self.spark.catalog.listColumns(f"{self.database}.{name}"), start=1):
+                rows.append((name, col.name, "long" if col.dataType == "bigint" else col.dataType, i))
         return self.spark.createDataFrame(
             rows, "table_name string, column_name string, data_type string, ordinal int")
 

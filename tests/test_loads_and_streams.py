@@ -60,6 +60,8 @@ def test_create_tables_twice_keeps_rows(spark, data_dir):
     assert got[("events", "cart_value")] == ("decimal(18,2)", 8)
     assert got[("orders", "is_first_order")] == ("boolean", 10)
     assert got[("sessions", "session_start")] == ("timestamp_ntz", 3)
+    assert got[("events", "event_id")] == ("long", 1)
+    assert got[("user_segments", "orders_30d")] == ("int", 4)
     assert len(got) == 37
 
 
