@@ -60,16 +60,20 @@ def nan_to_null(df: DataFrame) -> DataFrame:
                        for c in df.columns])
 
 
-def first_per_key(rows: DataFrame, key: str, order: str | None = None) -> DataFrame:
+def first_per_key(rows: DataFrame, key: str, order: str | None = None,
+                  copies: bool = True) -> DataFrame:
     """One row per non-NULL key.
 
     With ``order``, the row with the smallest ``order`` value wins (the first in file order when
-    ``order`` is the file-order column); without it the rows of a key must be copies and any one is
-    kept. Both forms are aggregates that combine on the map side. The order column is dropped.
+    ``order`` is the file-order column). Without it, the rows of a key are copies: with ``copies``
+    (the exports' promise) a hash ``distinct`` over whole rows collapses them, which needs no sort;
+    otherwise ``dropDuplicates`` keeps an arbitrary row per key, at the price of a sort-based
+    aggregate. Every form combines on the map side. The order column is dropped.
     """
     keyed = rows.filter(F.col(key).isNotNull())
     if order is None:
-        return keyed.dropDuplicates([key]).drop(*([FILE_ORDER] if FILE_ORDER in rows.columns else []))
+        keyed = keyed.drop(*([FILE_ORDER] if FILE_ORDER in rows.columns else []))
+        return keyed.distinct() if copies else keyed.dropDuplicates([key])
     others = [c for c in rows.columns if c not in (key, order)]
     return (keyed.groupBy(key)
             .agg(F.min_by(F.struct(*others), F.col(order)).alias("_first"))
