@@ -1,10 +1,10 @@
 """Tables derived from the event stream: sessions, orders, first-order flags, carried context and
 visits cut by inactivity.
 
-Per-session work uses one aggregate or one short window per session (a visit holds a handful of
-events). Per-user work never orders all of a user's events in one task: first orders come from a
-per-user minimum joined back, and inactivity visits are cut inside (user, hour) buckets and stitched
-across buckets on a table of one row per bucket.
+Per-session and per-user work never orders all events of one key in one task: session flags and
+derived orders are aggregates that combine on the map side, first orders come from a per-user
+minimum joined back, and carried context and inactivity visits are computed inside
+(key, hour) buckets and stitched across buckets on a table of one row per bucket.
 """
 
 from __future__ import annotations
@@ -40,19 +40,35 @@ def enrich_events(events: DataFrame, users: DataFrame,
 
 
 def carry_session_context(events: DataFrame,
-                          columns: Sequence[str] = ("restaurant_id", "cart_value")) -> DataFrame:
+                          columns: Sequence[str] = ("restaurant_id", "cart_value"),
+                          bucket: str = "hour") -> DataFrame:
     """Carry the latest non-NULL ``columns`` value of a session forward onto its later events.
 
     Events are ordered by time, then event id, within the session; earlier events stay NULL. Events
     without a session or a time keep their own values and never enter a session window.
+
+    The running window is partitioned by (session, time bucket), so one enormous session is spread
+    over many tasks. Each bucket's last carried value is read off that window's output (no further
+    shuffle), carried across the session's earlier buckets on a table of one row per bucket, and
+    joined back to fill events whose bucket has no value of its own yet.
     """
     placed = F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
-    so_far = (Window.partitionBy("session_id").orderBy("event_timestamp", "event_id")
-              .rowsBetween(Window.unboundedPreceding, 0))
     base = events.select("event_id", "session_id", "event_timestamp", *columns)
-    carried = base.filter(placed).select(
-        "event_id", "session_id", "event_timestamp",
-        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns])
+    rows = base.filter(placed).withColumn("_bucket", F.date_trunc(bucket, "event_timestamp"))
+    so_far = (Window.partitionBy("session_id", "_bucket").orderBy("event_timestamp", "event_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    local = rows.select("event_id", "session_id", "event_timestamp", "_bucket",
+                        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns])
+    at = F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"))
+    ends = local.groupBy("session_id", "_bucket").agg(
+        *[F.max_by(F.col(c), at).alias(f"_end_{c}") for c in columns])
+    earlier = Window.partitionBy("session_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = ends.select("session_id", "_bucket",
+                            *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_in_{c}")
+                              for c in columns])
+    carried = (local.join(inherited, ["session_id", "_bucket"])
+               .select("event_id", "session_id", "event_timestamp",
+                       *[F.coalesce(F.col(c), F.col(f"_in_{c}")).alias(c) for c in columns]))
     return carried.unionByName(base.filter(~placed))
 
 

@@ -104,18 +104,30 @@ def session_depth_distribution(events: DataFrame, steps: Sequence[str] = FUNNEL_
             .orderBy("depth").select("depth", "step_name", "sessions", "pct"))
 
 
-def step_transition_times(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+def step_transition_times(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
+                          bucket: str = "hour") -> DataFrame:
     """Time between an event and the next event of its session when that one is the next step.
 
-    Sessions are short visits, so the per-session window holds a handful of rows.
+    The next event is found inside (session, time bucket) partitions, so one enormous session is
+    spread over many tasks; the last event of a bucket pairs with the first event of the session's
+    next bucket, taken from a table of one row per bucket.
     """
-    in_order = Window.partitionBy("session_id").orderBy("event_timestamp", "event_id")
-    paired = (events.filter(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
-                            & F.col("event_type").isin(*steps))
-              .select("session_id", "event_id", "event_timestamp",
-                      step_position("event_type", steps).alias("_pos"))
-              .withColumn("_next_pos", F.lead("_pos").over(in_order))
-              .withColumn("_next_ts", F.lead("event_timestamp").over(in_order))
+    rows = (events.filter(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
+                          & F.col("event_type").isin(*steps))
+            .select("session_id", "event_id", "event_timestamp",
+                    step_position("event_type", steps).alias("_pos"),
+                    F.date_trunc(bucket, "event_timestamp").alias("_bucket")))
+    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("event_timestamp", "event_id")
+    local = (rows.withColumn("_next_pos", F.lead("_pos").over(in_bucket))
+             .withColumn("_next_ts", F.lead("event_timestamp").over(in_bucket)))
+    first = F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"),
+                     F.col("_pos").alias("p"))
+    firsts = local.groupBy("session_id", "_bucket").agg(F.min(first).alias("_first"))
+    following = (firsts.withColumn("_following", F.lead("_first").over(
+        Window.partitionBy("session_id").orderBy("_bucket"))).drop("_first"))
+    paired = (local.join(following, ["session_id", "_bucket"])
+              .withColumn("_next_pos", F.coalesce("_next_pos", F.col("_following.p")))
+              .withColumn("_next_ts", F.coalesce("_next_ts", F.col("_following.t")))
               .filter(F.col("_next_pos") == F.col("_pos") + 1)
               .withColumn("_micros", F.timestamp_diff("MICROSECOND", "event_timestamp", "_next_ts")))
     names = F.array(*[F.lit(s) for s in steps])
