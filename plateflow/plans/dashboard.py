@@ -45,12 +45,15 @@ def dashboard_datasets(users: DataFrame, events: DataFrame, orders: DataFrame,
 
 def refresh_dashboard_datasets(users: DataFrame, events: DataFrame, orders: DataFrame,
                                target: str, as_of: dt.date) -> DataFrame:
-    """Write each dataset as Parquet below ``target`` and report (dataset, row_count) read back."""
+    """Write each dataset as Parquet below ``target`` and report (dataset, row_count) read back.
+
+    ``target`` must not exist yet: every refresh writes a new folder and nothing is overwritten.
+    """
     spark = users.sparkSession
     written = []
     for name, df in dashboard_datasets(users, events, orders, as_of).items():
         path = f"{target}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        df.coalesce(1).write.mode("errorifexists").parquet(path)
         written.append(spark.read.parquet(path).agg(F.count("*").alias("row_count"))
                        .select(F.lit(name).alias("dataset"), "row_count"))
     out = written[0]

@@ -2,8 +2,8 @@
 
 Daily active users, funnel reach and hourly revenue are streaming aggregations over deduplicated
 keys, with no watermark, so a late event still updates its day, step or hour. Their results are
-small (one row per day, step or hour); each micro-batch writes the whole result as a new snapshot,
-which is idempotent when a batch is replayed after a restart.
+small (one row per day, step or hour); each micro-batch writes the whole result as a new snapshot
+folder, so a batch replayed after a restart never touches what an earlier attempt wrote.
 
 Session abandonment keeps one state row per open session and emits it once the session has been
 quiet for a while, appending it to a Parquet table through the exactly-once file sink. A later
@@ -14,6 +14,7 @@ maximum, as flags and the largest cart only grow.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,31 @@ def hourly_revenue(orders: DataFrame) -> DataFrame:
 
 
 def start_snapshots(result: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Write the complete result of a streaming aggregation as the table at ``target`` each batch."""
+    """Write the complete result of a streaming aggregation as a new snapshot folder each batch.
+
+    Each batch writes ``<target>/batch=<id>-<attempt>``; nothing is overwritten or removed, so a
+    batch replayed after a restart simply writes another folder. ``latest_snapshot`` reads the
+    newest folder that was committed completely.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("errorifexists").parquet(f"{target}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
     return (result.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
+    """The newest completely written snapshot below ``target`` (its folder holds ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [status.getPath().toString() for status in fs.listStatus(root)
+            if status.isDirectory() and status.getPath().getName().startswith("batch=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"no complete snapshot below {target}")
+    return spark.read.parquet(max(done, key=lambda path: path.rsplit("/", 1)[-1]))
+
+
 def session_closes(events: DataFrame, idle: str = "30 minutes", cart: str = CART_STEP,
                    complete: str = COMPLETE_STEP) -> DataFrame:
     """Emit each session's cart and completion flags once no event of it arrived for ``idle``."""
@@ -135,7 +154,7 @@ def stream_daily_active_users_job(spark: SparkSession, root: str) -> DataFrame:
     target = fresh_dir(spark, "dau-stream")
     start_snapshots(daily_active_users(read_stream(spark, root, RAW_EVENTS)), target,
                     fresh_dir(spark, "dau-stream-ckpt")).awaitTermination()
-    return spark.read.parquet(target)
+    return latest_snapshot(spark, target)
 
 
 def stream_funnel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +162,7 @@ def stream_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     target = fresh_dir(spark, "funnel-stream")
     start_snapshots(funnel_reach(read_stream(spark, root, RAW_EVENTS)), target,
                     fresh_dir(spark, "funnel-stream-ckpt")).awaitTermination()
-    return spark.read.parquet(target)
+    return latest_snapshot(spark, target)
 
 
 def stream_hourly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +170,7 @@ def stream_hourly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     target = fresh_dir(spark, "revenue-stream")
     start_snapshots(hourly_revenue(typed_orders(read_stream(spark, root, RAW_ORDERS))), target,
                     fresh_dir(spark, "revenue-stream-ckpt")).awaitTermination()
-    return spark.read.parquet(target)
+    return latest_snapshot(spark, target)
 
 
 def stream_session_abandonment_job(spark: SparkSession, root: str, idle: str = "2 seconds",

@@ -137,3 +137,21 @@ def test_event_ingest_survives_stop_and_restart(spark, data_dir):
 
     ingest.ingest_events(spark, landing, target, checkpoint, max_files_per_trigger=1).awaitTermination()
     assert_same_rows(spark.read.parquet(target), source, sql.LOAD_EVENTS_SQL)
+
+
+def test_metric_views_answer_sql(spark, data_dir):
+    from plateflow.plans import views
+    root = f"{data_dir}/sf0.01"
+    counts = {r.view_name: r.row_count for r in views.register_metric_views_job(spark, root).collect()}
+    assert set(counts) == set(views.VIEW_NAMES)
+    assert_same_rows(spark.sql("SELECT * FROM vw_funnel_analysis"), root, sql.FUNNEL_SQL)
+    assert_same_rows(spark.sql("SELECT * FROM vw_cart_abandonment"), root, sql.CART_ABANDONMENT_SQL)
+    assert counts["vw_user_segmentation"] == spark.table("users").count()
+
+
+def test_dashboard_refresh_writes_every_dataset(spark, data_dir):
+    from plateflow.plans import dashboard
+    root = f"{data_dir}/sf0.01"
+    written = {r.dataset: r.row_count for r in dashboard.refresh_dashboard_datasets_job(spark, root).collect()}
+    assert len(written) == 18 and all(n > 0 for n in written.values())
+    assert written["executive_summary"] == 1 and written["funnel"] == 7
