@@ -67,19 +67,31 @@ def top_drop_off_steps(funnel_rows: DataFrame, k: int = 3) -> DataFrame:
             .select("event_type", "step_drop_off_pct"))
 
 
-def funnel_by_channel(events: DataFrame, users: DataFrame,
+def funnel_by_profile(events: DataFrame, users: DataFrame, column: str,
                       steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """The funnel per acquisition channel of the user; events of unknown users are dropped.
+    """The funnel per value of a user profile ``column``; events of unknown users are dropped.
 
     Events shrink to distinct (user, step) pairs before the join with users, so the join moves at
-    most one row per user and step.
+    most one row per user and step. NULL is a value of its own.
     """
     pairs = _step_events(events, steps).select("user_id", "event_type").distinct()
-    reach = (pairs.join(users.select("user_id", "channel"), "user_id", "inner")
-             .groupBy("channel", "event_type").agg(F.count("user_id").alias("total_users")))
-    return (_with_rates(reach, steps, ["channel"])
-            .orderBy(F.asc_nulls_first("channel"), "_pos")
-            .select("channel", "event_type", "total_users", "conversion_rate_pct"))
+    reach = (pairs.join(users.select("user_id", column), "user_id", "inner")
+             .groupBy(column, "event_type").agg(F.count("user_id").alias("total_users")))
+    return (_with_rates(reach, steps, [column])
+            .orderBy(F.asc_nulls_first(column), "_pos")
+            .select(column, "event_type", "total_users", "conversion_rate_pct"))
+
+
+def funnel_by_channel(events: DataFrame, users: DataFrame,
+                      steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """The funnel per acquisition channel of the user."""
+    return funnel_by_profile(events, users, "channel", steps)
+
+
+def funnel_by_city(events: DataFrame, users: DataFrame,
+                   steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """The funnel per home city of the user (from the profile, not the event)."""
+    return funnel_by_profile(events, users, "city", steps)
 
 
 def funnel_by_device(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:

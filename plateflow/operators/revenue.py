@@ -133,6 +133,15 @@ def repeat_order_rate(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .withColumn("repeat_order_rate_pct", pct("repeat_orders", "total_orders")))
 
 
+def repeat_buyer_rate(orders: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Buyers with at least ``min_orders`` orders, over all buyers (the per-buyer repeat measure)."""
+    per_buyer = (orders.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+                 .agg(F.count("order_id").alias("_n")))
+    return (per_buyer.agg(F.count("*").alias("buyers"),
+                          F.count_if(F.col("_n") >= min_orders).alias("repeat_buyers"))
+            .withColumn("repeat_buyer_rate_pct", pct("repeat_buyers", "buyers")))
+
+
 def executive_summary(users: DataFrame, orders: DataFrame) -> DataFrame:
     """One row: all orders, user conversion rate, revenue and mean order value."""
     money = orders.agg(F.count("order_id").alias("total_orders"),

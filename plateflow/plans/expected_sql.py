@@ -610,3 +610,17 @@ SELECT date_trunc('hour', order_timestamp) AS window_start,
        date_trunc('hour', order_timestamp) + INTERVAL 1 HOUR AS window_end,
        count(*) AS total_orders, {_money('sum(order_value)')} AS total_revenue
 FROM orders WHERE order_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+FUNNEL_BY_CITY_SQL = _with(LOADED_USERS_CTE, LOADED_EVENTS_CTE, f"""
+r AS (SELECT u.city, e.event_type, {_STEP_POS.replace('event_type', 'e.event_type')} AS pos,
+             count(DISTINCT e.user_id) AS total_users
+      FROM events e JOIN users u USING (user_id)
+      WHERE e.event_type IN ({_STEP_LIST}) GROUP BY 1, 2, 3)""") + f"""
+SELECT city, event_type, total_users,
+       {_pct('total_users', 'first_value(total_users) OVER (PARTITION BY city ORDER BY pos)')} AS conversion_rate_pct
+FROM r ORDER BY city NULLS FIRST, pos"""
+
+REPEAT_BUYER_RATE_SQL = _with(LOADED_ORDERS_CTE, """
+b AS (SELECT user_id, count(*) AS n FROM orders WHERE user_id IS NOT NULL GROUP BY user_id),
+c AS (SELECT count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers FROM b)""") + f"""
+SELECT buyers, repeat_buyers, {_pct('repeat_buyers', 'buyers')} AS repeat_buyer_rate_pct FROM c"""

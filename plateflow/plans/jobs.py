@@ -62,6 +62,10 @@ def funnel_by_channel_report(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_by_channel(loaded_events(spark, root, unique=False), loaded_users(spark, root))
 
 
+def funnel_by_city_report(spark: SparkSession, root: str) -> DataFrame:
+    return funnel.funnel_by_city(loaded_events(spark, root, unique=False), loaded_users(spark, root))
+
+
 def funnel_by_device_report(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_by_device(loaded_events(spark, root, unique=False))
 
@@ -246,6 +250,10 @@ def repeat_order_rate_report(spark: SparkSession, root: str) -> DataFrame:
     return revenue.repeat_order_rate(loaded_orders(spark, root))
 
 
+def repeat_buyer_rate_report(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.repeat_buyer_rate(loaded_orders(spark, root))
+
+
 def executive_summary_report(spark: SparkSession, root: str) -> DataFrame:
     return revenue.executive_summary(loaded_users(spark, root), loaded_orders(spark, root))
 

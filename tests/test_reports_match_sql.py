@@ -47,6 +47,8 @@ CASES = {
     "users_by_city_channel": (jobs.users_by_city_channel_report, sql.USERS_BY_CITY_CHANNEL_SQL),
     "funnel_by_channel": (jobs.funnel_by_channel_report, sql.FUNNEL_BY_CHANNEL_SQL),
     "funnel_by_device": (jobs.funnel_by_device_report, sql.FUNNEL_BY_DEVICE_SQL),
+    "funnel_by_city": (jobs.funnel_by_city_report, sql.FUNNEL_BY_CITY_SQL),
+    "repeat_buyer_rate": (jobs.repeat_buyer_rate_report, sql.REPEAT_BUYER_RATE_SQL),
     "session_depth_distribution": (jobs.session_depth_report, sql.SESSION_DEPTH_DISTRIBUTION_SQL),
     "step_transition_times": (jobs.step_transition_times_report, sql.STEP_TRANSITION_TIMES_SQL),
     "cohort_revenue_ltv": (jobs.cohort_revenue_ltv_report, sql.COHORT_REVENUE_LTV_SQL),
