@@ -45,31 +45,37 @@ def carry_session_context(events: DataFrame,
     """Carry the latest non-NULL ``columns`` value of a session forward onto its later events.
 
     Events are ordered by time, then event id, within the session; earlier events stay NULL. Events
-    without a session or a time keep their own values and never enter a session window.
+    without a session or a time keep their own values: each forms a partition of its own.
 
     The running window is partitioned by (session, time bucket), so one enormous session is spread
     over many tasks. Each bucket's last carried value is read off that window's output (no further
     shuffle), carried across the session's earlier buckets on a table of one row per bucket, and
-    joined back to fill events whose bucket has no value of its own yet.
+    left-joined back to fill events whose bucket has no value of its own yet. The events are read
+    and shuffled once; both uses of the window share its exchange.
     """
     placed = F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
-    base = events.select("event_id", "session_id", "event_timestamp", *columns)
-    rows = base.filter(placed).withColumn("_bucket", F.date_trunc(bucket, "event_timestamp"))
-    so_far = (Window.partitionBy("session_id", "_bucket").orderBy("event_timestamp", "event_id")
+    keys = ["session_id", "_solo", "_bucket"]
+    rows = events.select("event_id", "session_id", "event_timestamp", *columns,
+                         F.when(~placed, F.col("event_id")).alias("_solo"),
+                         F.date_trunc(bucket, "event_timestamp").alias("_bucket"))
+    so_far = (Window.partitionBy(*keys).orderBy("event_timestamp", "event_id")
               .rowsBetween(Window.unboundedPreceding, 0))
-    local = rows.select("event_id", "session_id", "event_timestamp", "_bucket",
+    local = rows.select("event_id", "session_id", "event_timestamp", "_solo", "_bucket",
                         *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns])
     at = F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"))
-    ends = local.groupBy("session_id", "_bucket").agg(
-        *[F.max_by(F.col(c), at).alias(f"_end_{c}") for c in columns])
-    earlier = Window.partitionBy("session_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = ends.select("session_id", "_bucket",
+    ends = local.groupBy(*keys).agg(*[F.max_by(F.col(c), at).alias(f"_end_{c}") for c in columns])
+    earlier = (Window.partitionBy("session_id", "_solo").orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    inherited = ends.select(*[F.col(k).alias(f"_in{k}") for k in keys],
                             *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_in_{c}")
                               for c in columns])
-    carried = (local.join(inherited, ["session_id", "_bucket"])
-               .select("event_id", "session_id", "event_timestamp",
-                       *[F.coalesce(F.col(c), F.col(f"_in_{c}")).alias(c) for c in columns]))
-    return carried.unionByName(base.filter(~placed))
+    match = None
+    for k in keys:
+        cond = local[k].eqNullSafe(inherited[f"_in{k}"])
+        match = cond if match is None else match & cond
+    return (local.join(inherited, match, "left")
+            .select("event_id", "session_id", "event_timestamp",
+                    *[F.coalesce(local[c], F.col(f"_in_{c}")).alias(c) for c in columns]))
 
 
 def orders_from_events(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
@@ -152,7 +158,7 @@ def sessions_by_inactivity_gap(events: DataFrame, gap_minutes: int = 30,
 
     so_far = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
     cut = F.col("_local_cut") | ((F.col("ts") == F.col("_first")) & F.col("_opens"))
-    visits = (local.join(stitched, ["user_id", "_bucket"])
+    visits = (local.join(stitched, ["user_id", "_bucket"], "left")
               .withColumn("visit_start", F.coalesce(F.max(F.when(cut, F.col("ts"))).over(so_far),
                                                     F.col("_inherited"))))
     return (visits.groupBy("user_id", "visit_start")

@@ -137,7 +137,7 @@ def step_transition_times(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS
     firsts = local.groupBy("session_id", "_bucket").agg(F.min(first).alias("_first"))
     following = (firsts.withColumn("_following", F.lead("_first").over(
         Window.partitionBy("session_id").orderBy("_bucket"))).drop("_first"))
-    paired = (local.join(following, ["session_id", "_bucket"])
+    paired = (local.join(following, ["session_id", "_bucket"], "left")
               .withColumn("_next_pos", F.coalesce("_next_pos", F.col("_following.p")))
               .withColumn("_next_ts", F.coalesce("_next_ts", F.col("_following.t")))
               .filter(F.col("_next_pos") == F.col("_pos") + 1)

@@ -75,7 +75,8 @@ def session_depth_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def step_transition_times_report(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.step_transition_times(loaded_events(spark, root))
+    return funnel.step_transition_times(
+        loaded_events(spark, root, columns=["event_id", "session_id", "event_timestamp", "event_type"]))
 
 
 # Activity
@@ -275,13 +276,16 @@ def build_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_events_job(spark: SparkSession, root: str) -> DataFrame:
-    enriched = derive.enrich_events(loaded_events(spark, root), loaded_users(spark, root))
+    events = loaded_events(spark, root, columns=["event_id", "session_id", "user_id", "event_type",
+                                                 "event_timestamp"])
+    enriched = derive.enrich_events(events, loaded_users(spark, root))
     return enriched.select("event_id", "session_id", "user_id", "event_type", "event_timestamp",
                            "city", "device_type")
 
 
 def carry_session_context_job(spark: SparkSession, root: str) -> DataFrame:
-    return derive.carry_session_context(loaded_events(spark, root))
+    return derive.carry_session_context(loaded_events(
+        spark, root, columns=["event_id", "session_id", "event_timestamp", "restaurant_id", "cart_value"]))
 
 
 def orders_from_events_job(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +297,8 @@ def flag_first_orders_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sessions_by_inactivity_gap_job(spark: SparkSession, root: str) -> DataFrame:
-    return derive.sessions_by_inactivity_gap(loaded_events(spark, root))
+    return derive.sessions_by_inactivity_gap(
+        loaded_events(spark, root, columns=["event_id", "user_id", "event_timestamp"]))
 
 
 # Data quality
@@ -305,8 +310,9 @@ def order_event_reconciliation_report(spark: SparkSession, root: str) -> DataFra
 
 
 def orphan_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    events = loaded_events(spark, root, columns=["event_id", "user_id", "session_id"])
     return quality.orphan_rows_report(loaded_users(spark, root), loaded_sessions(spark, root),
-                                      loaded_events(spark, root), loaded_orders(spark, root))
+                                      events, loaded_orders(spark, root))
 
 
 # Approximate metrics
@@ -329,7 +335,8 @@ def approx_order_value_quantiles_report(spark: SparkSession, root: str) -> DataF
 
 
 def approx_top_restaurants_report(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_restaurants(loaded_events(spark, root))
+    return approx.approx_top_restaurants(
+        loaded_events(spark, root, columns=["event_id", "event_type", "restaurant_id"]))
 
 
 # Models

@@ -8,6 +8,8 @@ promise that rows sharing an event_id, session_id or order_id are copies, so the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators.loading import (
@@ -37,9 +39,16 @@ def loaded_sessions(spark: SparkSession, root: str, unique: bool = True) -> Data
     return first_per_key(rows, "session_id") if unique else rows.filter("session_id IS NOT NULL")
 
 
-def loaded_events(spark: SparkSession, root: str, unique: bool = True) -> DataFrame:
-    """Typed events; one row per event_id unless ``unique`` is False (see module notes)."""
+def loaded_events(spark: SparkSession, root: str, unique: bool = True,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed events; one row per event_id unless ``unique`` is False (see module notes).
+
+    ``columns`` (which must include event_id when ``unique``) keeps only those columns before the
+    deduplication, so the scan reads just them and the hash aggregate keys on just them.
+    """
     rows = normalize_events(read_table(spark, root, RAW_EVENTS))
+    if columns is not None:
+        rows = rows.select(*columns)
     return first_per_key(rows, "event_id") if unique else rows
 
 
