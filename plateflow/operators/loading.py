@@ -75,6 +75,8 @@ def first_per_key(rows: DataFrame, key: str, order: str | None = None,
         keyed = keyed.drop(*([FILE_ORDER] if FILE_ORDER in rows.columns else []))
         return keyed.distinct() if copies else keyed.dropDuplicates([key])
     others = [c for c in rows.columns if c not in (key, order)]
+    if not others:
+        return keyed.select(key).distinct()
     return (keyed.groupBy(key)
             .agg(F.min_by(F.struct(*others), F.col(order)).alias("_first"))
             .select(key, *[F.col(f"_first.{c}").alias(c) for c in others]))

@@ -59,11 +59,11 @@ def top_drop_off_steps_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def funnel_by_channel_report(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.funnel_by_channel(loaded_events(spark, root, unique=False), loaded_users(spark, root))
+    return funnel.funnel_by_channel(loaded_events(spark, root, unique=False), loaded_users(spark, root, ['user_id', 'channel']))
 
 
 def funnel_by_city_report(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.funnel_by_city(loaded_events(spark, root, unique=False), loaded_users(spark, root))
+    return funnel.funnel_by_city(loaded_events(spark, root, unique=False), loaded_users(spark, root, ['user_id', 'city']))
 
 
 def funnel_by_device_report(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,7 @@ def daily_active_users_by_device_report(spark: SparkSession, root: str) -> DataF
 
 
 def session_length_by_device_report(spark: SparkSession, root: str) -> DataFrame:
-    return visits.session_length_by_device(loaded_sessions(spark, root), loaded_users(spark, root))
+    return visits.session_length_by_device(loaded_sessions(spark, root), loaded_users(spark, root, ['user_id', 'device_type']))
 
 
 # Retention and cohorts
@@ -123,24 +123,24 @@ def retention_heatmap_report(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_by_channel_report(spark: SparkSession, root: str) -> DataFrame:
     return retention.retention_by_channel(loaded_events(spark, root, unique=False),
-                                          loaded_users(spark, root))
+                                          loaded_users(spark, root, ['user_id', 'channel']))
 
 
 def order_cohorts_report(spark: SparkSession, root: str) -> DataFrame:
-    return retention.order_cohorts(loaded_users(spark, root), loaded_orders(spark, root, unique=False))
+    return retention.order_cohorts(loaded_users(spark, root, ['user_id', 'signup_date']), loaded_orders(spark, root, unique=False))
 
 
 def cohort_size_retention_report(spark: SparkSession, root: str) -> DataFrame:
-    return retention.cohort_size_retention(loaded_users(spark, root),
+    return retention.cohort_size_retention(loaded_users(spark, root, ['user_id', 'signup_date']),
                                            loaded_orders(spark, root, unique=False))
 
 
 def cohort_revenue_ltv_report(spark: SparkSession, root: str) -> DataFrame:
-    return retention.cohort_revenue_ltv(loaded_users(spark, root), loaded_orders(spark, root))
+    return retention.cohort_revenue_ltv(loaded_users(spark, root, ['user_id', 'signup_date']), loaded_orders(spark, root))
 
 
 def time_to_first_order_report(spark: SparkSession, root: str) -> DataFrame:
-    return retention.time_to_first_order(loaded_users(spark, root),
+    return retention.time_to_first_order(loaded_users(spark, root, ['user_id', 'signup_date', 'channel']),
                                          loaded_orders(spark, root, unique=False))
 
 
@@ -179,7 +179,7 @@ def churned_users_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def power_users_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.power_users(loaded_users(spark, root), loaded_orders(spark, root))
+    return segments.power_users(loaded_users(spark, root, ['user_id', 'city', 'channel']), loaded_orders(spark, root))
 
 
 def periodic_segments_report(spark: SparkSession, root: str) -> DataFrame:
@@ -195,11 +195,11 @@ def segment_transitions_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rfm_scores_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.rfm_scores(loaded_users(spark, root), loaded_orders(spark, root), REPORT_DATE)
+    return segments.rfm_scores(loaded_users(spark, root, ['user_id']), loaded_orders(spark, root), REPORT_DATE)
 
 
 def revenue_concentration_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.revenue_concentration(loaded_users(spark, root), loaded_orders(spark, root))
+    return segments.revenue_concentration(loaded_users(spark, root, ['user_id']), loaded_orders(spark, root))
 
 
 # Orders and revenue
@@ -234,11 +234,11 @@ def total_users_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conversion_rate_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.conversion_rate(loaded_users(spark, root), loaded_orders(spark, root, unique=False))
+    return revenue.conversion_rate(loaded_users(spark, root, ['user_id']), loaded_orders(spark, root, unique=False))
 
 
 def conversion_by_channel_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.conversion_by_channel(loaded_users(spark, root),
+    return revenue.conversion_by_channel(loaded_users(spark, root, ['user_id', 'channel']),
                                          loaded_orders(spark, root, unique=False))
 
 
@@ -256,11 +256,11 @@ def repeat_buyer_rate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def executive_summary_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.executive_summary(loaded_users(spark, root), loaded_orders(spark, root))
+    return revenue.executive_summary(loaded_users(spark, root, ['user_id']), loaded_orders(spark, root))
 
 
 def users_by_city_channel_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.users_by_city_channel(loaded_users(spark, root))
+    return revenue.users_by_city_channel(loaded_users(spark, root, ['user_id', 'city', 'channel']))
 
 
 def restaurant_performance_report(spark: SparkSession, root: str) -> DataFrame:
@@ -278,7 +278,7 @@ def build_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 def enrich_events_job(spark: SparkSession, root: str) -> DataFrame:
     events = loaded_events(spark, root, columns=["event_id", "session_id", "user_id", "event_type",
                                                  "event_timestamp"])
-    enriched = derive.enrich_events(events, loaded_users(spark, root))
+    enriched = derive.enrich_events(events, loaded_users(spark, root, ['user_id', 'city', 'device_type']))
     return enriched.select("event_id", "session_id", "user_id", "event_type", "event_timestamp",
                            "city", "device_type")
 
@@ -343,9 +343,9 @@ def approx_top_restaurants_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_propensity_report(spark: SparkSession, root: str) -> DataFrame:
-    return models.churn_propensity(loaded_users(spark, root), loaded_events(spark, root, unique=False),
+    return models.churn_propensity(loaded_users(spark, root, ['user_id', 'signup_date']), loaded_events(spark, root, unique=False),
                                    loaded_orders(spark, root), CHURN_CUTOFF)
 
 
 def rfm_clusters_report(spark: SparkSession, root: str) -> DataFrame:
-    return models.rfm_clusters(loaded_users(spark, root), loaded_orders(spark, root), REPORT_DATE)
+    return models.rfm_clusters(loaded_users(spark, root, ['user_id']), loaded_orders(spark, root), REPORT_DATE)

@@ -27,10 +27,16 @@ RAW_EVENTS = "app_events"
 RAW_ORDERS = "food_orders"
 
 
-def loaded_users(spark: SparkSession, root: str) -> DataFrame:
-    """One row per user_id: the first export row in file order, profile text cleaned."""
-    raw = read_table(spark, root, RAW_USERS, file_order=True)
-    return first_per_key(normalize_users(raw), "user_id", FILE_ORDER)
+def loaded_users(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per user_id: the first export row in file order, profile text cleaned.
+
+    ``columns`` (including user_id) keeps only those profile columns of that first row, so the
+    scan reads just them.
+    """
+    rows = normalize_users(read_table(spark, root, RAW_USERS, file_order=True))
+    if columns is not None:
+        rows = rows.select(*columns, FILE_ORDER)
+    return first_per_key(rows, "user_id", FILE_ORDER)
 
 
 def loaded_sessions(spark: SparkSession, root: str, unique: bool = True) -> DataFrame:
@@ -47,15 +53,27 @@ def loaded_events(spark: SparkSession, root: str, unique: bool = True,
     deduplication, so the scan reads just them and the hash aggregate keys on just them.
     """
     rows = normalize_events(read_table(spark, root, RAW_EVENTS))
-    if columns is not None:
-        rows = rows.select(*columns)
-    return first_per_key(rows, "event_id") if unique else rows
+    return _unique(rows, "event_id", columns) if unique else _pick(rows, columns)
 
 
-def loaded_orders(spark: SparkSession, root: str, unique: bool = True) -> DataFrame:
+def loaded_orders(spark: SparkSession, root: str, unique: bool = True,
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """Typed orders; one row per order_id unless ``unique`` is False (see module notes)."""
-    rows = normalize_orders(read_table(spark, root, RAW_ORDERS))
-    return first_per_key(rows, "order_id") if unique else rows.filter("order_id IS NOT NULL")
+    rows = normalize_orders(read_table(spark, root, RAW_ORDERS)).filter("order_id IS NOT NULL")
+    return _unique(rows, "order_id", columns) if unique else _pick(rows, columns)
+
+
+def _pick(rows: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    return rows if columns is None else rows.select(*columns)
+
+
+def _unique(rows: DataFrame, key: str, columns: Sequence[str] | None) -> DataFrame:
+    """One row per key. With ``columns``, a hash distinct over just those columns (copies are
+    identical, so this is one row per key); without, ``dropDuplicates``, whose unused columns
+    Catalyst prunes from the scan."""
+    if columns is None:
+        return first_per_key(rows, key, copies=False)
+    return first_per_key(rows.select(*columns), key)
 
 
 def raw_users(spark: SparkSession, root: str) -> DataFrame:
