@@ -91,7 +91,8 @@ def approx_top_restaurants(events: DataFrame, share: float = 0.01, step: str = C
 
     Each input partition counts its own cart additions (a map-side partial aggregate) and keeps a
     Misra-Gries summary of at most ``counters`` restaurants: the top counts minus the next-largest
-    one. Summaries are summed per restaurant and reduced once more the same way. Estimates
+    one. Summaries are summed per restaurant and reduced once more the same way (the floor and the
+number of cart additions are two scalars computed first). Estimates
     undercount by at most M/(counters+1) for M cart additions, so with
     ``counters >= max(1000, 2/share)`` every restaurant at or above the share is reported, none
     below half of it is, and each estimate is within 0.001 M.
@@ -108,11 +109,10 @@ def approx_top_restaurants(events: DataFrame, share: float = 0.01, step: str = C
                .filter((F.col("_rank") <= k) & (F.col("n") > F.col("_floor")))
                .select("restaurant_id", (F.col("n") - F.col("_floor")).alias("n")))
     merged = reduced.groupBy("restaurant_id").agg(F.sum("n").alias("n"))
-    floor = (merged.orderBy(F.desc("n"), "restaurant_id").limit(k + 1)
-             .agg(F.when(F.count("*") > k, F.min("n")).otherwise(F.lit(0)).alias("_floor")))
-    total = carts.agg(F.count("*").alias("_m"))
-    estimate = F.col("n") - F.col("_floor")
-    return (merged.crossJoin(F.broadcast(floor)).crossJoin(F.broadcast(total))
-            .filter((estimate > 0) & (estimate >= F.lit(share) * F.col("_m") - F.col("_m") / (k + 1)))
+    top = merged.orderBy(F.desc("n"), "restaurant_id").limit(k + 1)
+    floor = top.agg(F.when(F.count("*") > k, F.min("n")).otherwise(F.lit(0))).first()[0]
+    m = carts.count()
+    estimate = F.col("n") - F.lit(floor)
+    return (merged.filter((estimate > 0) & (estimate >= share * m - m / (k + 1)))
             .select("restaurant_id", estimate.cast("double").alias("carts_estimate"))
             .orderBy(F.desc("carts_estimate"), "restaurant_id"))

@@ -143,13 +143,24 @@ def repeat_buyer_rate(orders: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 def executive_summary(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row: all orders, user conversion rate, revenue and mean order value."""
-    money = orders.agg(F.count("order_id").alias("total_orders"),
-                       round_money(F.sum("order_value")).alias("total_revenue"),
-                       exact_mean_money("order_value").alias("avg_order_value"))
-    rate = conversion_rate(users, orders).select("conversion_rate_pct")
-    return money.crossJoin(rate).select("total_orders", "conversion_rate_pct", "total_revenue",
-                                        "avg_order_value")
+    """One row: all orders, user conversion rate, revenue and mean order value.
+
+    Order rows and registered users (flagged as buyers or not) are stacked and summarised by a
+    single aggregate, so the two sources meet without a join.
+    """
+    order_rows = orders.select("order_id", "order_value",
+                               F.lit(None).cast("string").alias("_user"), F.lit(None).cast("int").alias("_buyer"))
+    user_rows = (users.select(F.col("user_id").alias("_user")).join(
+        _buyers(orders).withColumnRenamed("user_id", "_user"), "_user", "left")
+        .select(F.lit(None).cast("string").alias("order_id"),
+                F.lit(None).cast("decimal(18,2)").alias("order_value"), "_user", "_buyer"))
+    totals = order_rows.unionByName(user_rows).agg(
+        F.count("order_id").alias("total_orders"),
+        round_money(F.sum("order_value")).alias("total_revenue"),
+        exact_mean_money("order_value").alias("avg_order_value"),
+        F.count("_user").alias("_users"), F.count("_buyer").alias("_buyers"))
+    return totals.select("total_orders", pct("_buyers", "_users").alias("conversion_rate_pct"),
+                         "total_revenue", "avg_order_value")
 
 
 def users_by_city_channel(users: DataFrame) -> DataFrame:

@@ -131,9 +131,13 @@ def segment_transitions(monthly: DataFrame) -> DataFrame:
 
     Each monthly row is a "from" for its month and a "to" for the month before, so one aggregate
     per (user, from_month) pairs them without a self join. Months from the earliest to the latest
-    present count, even if empty; 'none' to 'none' never appears.
+    present count, even if empty; 'none' to 'none' never appears. The two bounding months are
+    computed first and applied as literal filters.
     """
-    bounds = monthly.agg(F.min("segment_month").alias("_first"), F.max("segment_month").alias("_last"))
+    first, last = monthly.agg(F.min("segment_month"), F.max("segment_month")).first()
+    if first is None:
+        return monthly.sparkSession.createDataFrame(
+            [], "from_month date, from_segment string, to_segment string, users long")
     sides = monthly.select(
         "user_id", F.explode(F.array(
             F.struct(F.col("segment_month").alias("from_month"), F.col("segment").alias("f"),
@@ -141,9 +145,8 @@ def segment_transitions(monthly: DataFrame) -> DataFrame:
             F.struct(F.add_months("segment_month", -1).alias("from_month"),
                      F.lit(None).cast("string").alias("f"), F.col("segment").alias("t")))).alias("x")
     ).select("user_id", "x.*")
-    pairs = (sides.groupBy("user_id", "from_month").agg(F.max("f").alias("f"), F.max("t").alias("t"))
-             .crossJoin(F.broadcast(bounds))
-             .filter((F.col("from_month") >= F.col("_first")) & (F.col("from_month") < F.col("_last"))))
+    pairs = (sides.filter((F.col("from_month") >= F.lit(first)) & (F.col("from_month") < F.lit(last)))
+             .groupBy("user_id", "from_month").agg(F.max("f").alias("f"), F.max("t").alias("t")))
     return (pairs.groupBy("from_month",
                           F.coalesce("f", F.lit("none")).alias("from_segment"),
                           F.coalesce("t", F.lit("none")).alias("to_segment"))
@@ -185,7 +188,8 @@ def revenue_concentration(users: DataFrame, orders: DataFrame, top: float = 0.10
     """Share of revenue from the top ``top`` of registered users by spend, ties included.
 
     With N users, c is the spend at rank ``ceil(top*N)`` (spend descending); top users have spend
-    at least c and above 0. The rank-c spend is found with a distributed sort.
+    at least c and above 0. The rank-c spend is found with a distributed sort and then applied as
+    a literal.
     """
     spend = (orders.filter(F.col("user_id").isNotNull()).groupBy("user_id")
              .agg(F.sum("order_value").alias("_s")))
@@ -194,12 +198,12 @@ def revenue_concentration(users: DataFrame, orders: DataFrame, top: float = 0.10
                 .checkpoint(eager=True))
     n = per_user.count()
     cut_rank = max(1, math.ceil(Fraction(str(top)) * n))
-    cutoff = (global_positions(per_user, [F.desc("spend"), F.asc("user_id")], "_pos")
-              .filter(F.col("_pos") == cut_rank).select(F.col("spend").alias("_cut")))
-    is_top = (F.col("spend") >= F.col("_cut")) & (F.col("spend") > 0)
-    summary = (per_user.crossJoin(F.broadcast(cutoff)) if n else
-               per_user.withColumn("_cut", F.lit(None).cast("decimal(18,2)")))
-    totals = summary.agg(
+    cut = None
+    if n:
+        cut = (global_positions(per_user, [F.desc("spend"), F.asc("user_id")], "_pos")
+               .filter(F.col("_pos") == cut_rank).select("spend").first()[0])
+    is_top = (F.col("spend") >= F.lit(cut).cast("decimal(18,2)")) & (F.col("spend") > 0)
+    totals = per_user.agg(
         F.count("*").alias("total_users"),
         F.count_if(is_top).alias("top_users"),
         F.coalesce(F.sum(F.when(is_top, F.col("spend"))), F.lit(0)).cast("decimal(18,2)").alias("top_revenue"),
