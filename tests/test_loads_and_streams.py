@@ -112,6 +112,14 @@ def test_stream_final_result_matches_sql(spark, data_dir, name):
     assert_same_rows(job(spark, root), root, statement)
 
 
+@pytest.mark.parametrize("name", ["stream_events_ingest", "stream_orders_ingest",
+                                  "stream_daily_active_users", "stream_funnel", "stream_hourly_revenue"])
+def test_stream_on_odd_tables(spark, data_dir, name):
+    job, statement = STREAM_CASES[name]
+    root = f"{data_dir}/odd"
+    assert_same_rows(job(spark, root), root, statement)
+
+
 def test_event_ingest_survives_stop_and_restart(spark, data_dir):
     """Files arrive one per batch; the query is stopped after the first and restarted."""
     source = f"{data_dir}/sf0.01"
