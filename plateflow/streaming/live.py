@@ -88,11 +88,14 @@ def session_closes(events: DataFrame, idle: str = "30 minutes", cart: str = CART
                    complete: str = COMPLETE_STEP) -> DataFrame:
     """Emit each session's cart and completion flags once no event of it arrived for ``idle``."""
     idle_ms = _millis(idle)
+    event_type = clean_text("event_type")
     rows = (events.filter(F.col("session_id").isNotNull())
-            .select("session_id", clean_text("event_type").alias("event_type"),
+            .select("session_id",
+                    F.coalesce((event_type == cart).cast("int"), F.lit(0)).alias("is_cart"),
+                    F.coalesce((event_type == complete).cast("int"), F.lit(0)).alias("is_complete"),
                     (parse_amount("cart_value") * 100).cast("long").alias("cart_cents")))
     return (rows.groupBy("session_id").applyInPandasWithState(
-        session_state.session_closer(cart, complete, idle_ms), session_state.OUTPUT_SCHEMA,
+        session_state.session_closer(idle_ms), session_state.OUTPUT_SCHEMA,
         session_state.STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout))
 
 

@@ -13,11 +13,13 @@ STATE_SCHEMA = "reached_cart int, completed_order int, cart_cents long"
 OUTPUT_SCHEMA = "session_id string, reached_cart int, completed_order int, cart_cents long"
 
 
-def session_closer(cart: str, complete: str, idle_ms: int):
+def session_closer(idle_ms: int):
     """Build the state function: merge a session's events; emit it once idle for ``idle_ms``.
 
-    Flags and the largest cart amount only grow, so a session that receives events after it was
-    emitted is simply emitted again later, and readers merge emissions with a maximum.
+    Input rows carry 0/1 ``is_cart`` and ``is_complete`` flags and ``cart_cents``, computed by
+    Spark before the rows reach Python. Flags and the largest cart amount only grow, so a session
+    that receives events after it was emitted is simply emitted again later, and readers merge
+    emissions with a maximum.
     """
 
     def close(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -25,23 +27,17 @@ def session_closer(cart: str, complete: str, idle_ms: int):
             cart_flag, done_flag, cents = state.get
             state.remove()
             yield pd.DataFrame({"session_id": [key[0]], "reached_cart": [cart_flag],
-                                "completed_order": [done_flag],
-                                "cart_cents": pd.array([cents], dtype="Int64")})
+                                "completed_order": [done_flag], "cart_cents": [cents]})
             return
         cart_flag, done_flag, cents = state.get if state.exists else (0, 0, None)
         for batch in batches:
-            types = batch["event_type"]
-            cart_flag = max(cart_flag, int((types == cart).any()))
-            done_flag = max(done_flag, int((types == complete).any()))
-            amounts = batch["cart_cents"].dropna()
-            if len(amounts):
-                top = int(amounts.max())
-                cents = top if cents is None else max(cents, top)
+            cart_flag = max(cart_flag, int(batch["is_cart"].max()))
+            done_flag = max(done_flag, int(batch["is_complete"].max()))
+            top = batch["cart_cents"].max()
+            if pd.notna(top):
+                cents = int(top) if cents is None else max(cents, int(top))
         state.update((cart_flag, done_flag, cents))
         state.setTimeoutDuration(idle_ms)
-        yield pd.DataFrame({"session_id": pd.Series([], dtype="object"),
-                            "reached_cart": pd.Series([], dtype="int32"),
-                            "completed_order": pd.Series([], dtype="int32"),
-                            "cart_cents": pd.Series([], dtype="Int64")})
+        # Nothing is emitted while the session is open.
 
     return close
