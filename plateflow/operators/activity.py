@@ -27,10 +27,10 @@ def active_users(events: DataFrame) -> DataFrame:
     """Distinct users per event date, with WAU and MAU as the historical view computes them.
 
     The original view tests each event against its own date inside a one-day group, so WAU and MAU
-    always equal DAU on dated rows; on the row for events without a timestamp they are 0.
+    always equal DAU on dated rows; on the row for events without a timestamp they are 0. A date
+    whose events all lack a user still has a row, with 0 users.
     """
-    daily = (events.filter(F.col("user_id").isNotNull() | F.col("event_timestamp").isNull())
-             .groupBy(day_of("event_timestamp").alias("activity_date"))
+    daily = (events.groupBy(day_of("event_timestamp").alias("activity_date"))
              .agg(F.count_distinct("user_id").alias("DAU")))
     same = F.when(F.col("activity_date").isNotNull(), F.col("DAU")).otherwise(F.lit(0)).cast("long")
     return (daily.select("activity_date", "DAU", same.alias("WAU"), same.alias("MAU"))

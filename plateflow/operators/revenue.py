@@ -180,14 +180,21 @@ def restaurant_performance(events: DataFrame, orders: DataFrame,
                            view: str = "restaurant_view", cart: str = "add_to_cart") -> DataFrame:
     """Per restaurant: sessions viewing and carting it, its orders, revenue and cart-to-order rate.
 
-    The three sources are stacked and summed in one aggregate instead of two outer joins.
+    Every restaurant named on any event or order has a row. Events shrink to distinct
+    (restaurant, session, view/cart/other) triples, with the session dropped for other types, so
+    each restaurant keeps one row per viewing or carting session. The event and order sides are
+    stacked and summed in one aggregate instead of outer joins.
     """
-    touched = (events.filter(F.col("restaurant_id").isNotNull() & F.col("session_id").isNotNull()
-                             & F.col("event_type").isin(view, cart))
-               .select("restaurant_id", "session_id", "event_type").distinct()
+    tag = (F.when(F.col("event_type") == view, F.lit("view"))
+           .when(F.col("event_type") == cart, F.lit("cart")).otherwise(F.lit("other")))
+    counted = F.col("_session").isNotNull()
+    touched = (events.filter(F.col("restaurant_id").isNotNull())
+               .select("restaurant_id", tag.alias("_tag"),
+                       F.when(tag != "other", F.col("session_id")).alias("_session"))
+               .distinct()
                .groupBy("restaurant_id")
-               .agg(F.count_if(F.col("event_type") == view).alias("viewed_sessions"),
-                    F.count_if(F.col("event_type") == cart).alias("carted_sessions"),
+               .agg(F.count_if((F.col("_tag") == "view") & counted).alias("viewed_sessions"),
+                    F.count_if((F.col("_tag") == "cart") & counted).alias("carted_sessions"),
                     F.lit(0).cast("long").alias("orders"),
                     F.lit(None).cast("decimal(18,2)").alias("revenue")))
     sold = (orders.filter(F.col("restaurant_id").isNotNull()).groupBy("restaurant_id")

@@ -100,7 +100,7 @@ ACTIVE_USERS_SQL = _with(LOADED_EVENTS_CTE) + """
 SELECT CAST(event_timestamp AS DATE) AS activity_date, count(DISTINCT user_id) AS DAU,
        CASE WHEN CAST(event_timestamp AS DATE) IS NULL THEN 0 ELSE count(DISTINCT user_id) END AS WAU,
        CASE WHEN CAST(event_timestamp AS DATE) IS NULL THEN 0 ELSE count(DISTINCT user_id) END AS MAU
-FROM events WHERE user_id IS NOT NULL OR event_timestamp IS NULL
+FROM events
 GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
 DAU_TREND_SQL = f"""
@@ -395,7 +395,8 @@ c AS (SELECT restaurant_id, count(DISTINCT session_id) AS n FROM events
       WHERE event_type = 'add_to_cart' AND restaurant_id IS NOT NULL AND session_id IS NOT NULL GROUP BY 1),
 o AS (SELECT restaurant_id, count(*) AS n, sum(order_value) AS revenue FROM orders
       WHERE restaurant_id IS NOT NULL GROUP BY 1),
-k AS (SELECT restaurant_id FROM v UNION SELECT restaurant_id FROM c UNION SELECT restaurant_id FROM o)""") + f"""
+k AS (SELECT restaurant_id FROM events WHERE restaurant_id IS NOT NULL
+      UNION SELECT restaurant_id FROM o)""") + f"""
 SELECT k.restaurant_id, coalesce(v.n, 0) AS viewed_sessions, coalesce(c.n, 0) AS carted_sessions,
        coalesce(o.n, 0) AS orders, {_money('o.revenue')} AS revenue,
        {_pct('coalesce(o.n, 0)', 'coalesce(c.n, 0)')} AS cart_to_order_pct
