@@ -85,16 +85,21 @@ def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
 
 
 def session_closes(events: DataFrame, idle: str = "30 minutes", cart: str = CART_STEP,
-                   complete: str = COMPLETE_STEP) -> DataFrame:
-    """Emit each session's cart and completion flags once no event of it arrived for ``idle``."""
+                   complete: str = COMPLETE_STEP, slots: int = 1024) -> DataFrame:
+    """Emit each session's cart and completion flags once no event of it arrived for ``idle``.
+
+    Sessions are hashed into ``slots`` state groups, so each Python call serves many sessions;
+    raise ``slots`` with the number of concurrently open sessions to keep each slot's state small.
+    """
     idle_ms = _millis(idle)
     event_type = clean_text("event_type")
     rows = (events.filter(F.col("session_id").isNotNull())
             .select("session_id",
                     F.coalesce((event_type == cart).cast("int"), F.lit(0)).alias("is_cart"),
                     F.coalesce((event_type == complete).cast("int"), F.lit(0)).alias("is_complete"),
-                    (parse_amount("cart_value") * 100).cast("long").alias("cart_cents")))
-    return (rows.groupBy("session_id").applyInPandasWithState(
+                    (parse_amount("cart_value") * 100).cast("long").alias("cart_cents"),
+                    F.pmod(F.xxhash64("session_id"), F.lit(slots)).alias("_slot")))
+    return (rows.groupBy("_slot").applyInPandasWithState(
         session_state.session_closer(idle_ms), session_state.OUTPUT_SCHEMA,
         session_state.STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout))
 
@@ -141,7 +146,8 @@ def _drain(query: StreamingQuery, max_wait_s: float) -> None:
             raise query.exception()
         progress = query.lastProgress
         if progress:
-            fed = any(p["numInputRows"] > 0 for p in query.recentProgress) or progress["batchId"] >= 2
+            this_run = query.recentProgress
+            fed = any(p["numInputRows"] > 0 for p in this_run) or len(this_run) >= 3
             empty = all(op["numRowsTotal"] == 0 for op in progress["stateOperators"])
             if fed and empty and progress["numInputRows"] == 0:
                 break

@@ -113,7 +113,8 @@ def test_stream_final_result_matches_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["stream_events_ingest", "stream_orders_ingest",
-                                  "stream_daily_active_users", "stream_funnel", "stream_hourly_revenue"])
+                                  "stream_daily_active_users", "stream_funnel", "stream_hourly_revenue",
+                                  "stream_session_abandonment"])
 def test_stream_on_odd_tables(spark, data_dir, name):
     job, statement = STREAM_CASES[name]
     root = f"{data_dir}/odd"
@@ -163,3 +164,21 @@ def test_dashboard_refresh_writes_every_dataset(spark, data_dir):
     written = {r.dataset: r.row_count for r in dashboard.refresh_dashboard_datasets_job(spark, root).collect()}
     assert len(written) == 18 and all(n > 0 for n in written.values())
     assert written["executive_summary"] == 1 and written["funnel"] == 7
+
+
+def test_sessions_reopened_after_closing_merge_into_one_row(spark, data_dir):
+    """A session that gets events after it was emitted is emitted again and merged."""
+    landing, outputs = tempfile.mkdtemp(), tempfile.mkdtemp()
+    table = pq.read_table(f"{data_dir}/sf0.001/app_events.parquet")
+    n = table.num_rows
+    pq.write_table(table.slice(0, n // 2), f"{landing}/app_events_0.parquet")
+    target, checkpoint = f"{outputs}/out", f"{outputs}/ckpt"
+    query = live.start_session_closes(spark, landing, target, checkpoint, idle="1 second")
+    live._drain(query, 120)
+    first = spark.read.parquet(target).count()
+    pq.write_table(table.slice(n // 2), f"{landing}/app_events_1.parquet")
+    query = live.start_session_closes(spark, landing, target, checkpoint, idle="1 second")
+    live._drain(query, 120)
+    assert spark.read.parquet(target).count() >= first
+    assert_same_rows(live.merged_sessions(spark.read.parquet(target)), f"{data_dir}/sf0.001",
+                     sql.STREAM_SESSION_ABANDONMENT_SQL)
