@@ -182,3 +182,22 @@ def test_sessions_reopened_after_closing_merge_into_one_row(spark, data_dir):
     assert spark.read.parquet(target).count() >= first
     assert_same_rows(live.merged_sessions(spark.read.parquet(target)), f"{data_dir}/sf0.001",
                      sql.STREAM_SESSION_ABANDONMENT_SQL)
+
+
+def test_live_metric_resumes_from_its_checkpoint(spark, data_dir):
+    """Daily active users over two arrivals of files, with a restart in between."""
+    source = f"{data_dir}/sf0.001"
+    landing, outputs = tempfile.mkdtemp(), tempfile.mkdtemp()
+    table = pq.read_table(f"{source}/app_events.parquet")
+    n = table.num_rows
+    pq.write_table(table.slice(0, n // 2), f"{landing}/app_events_0.parquet")
+    target, checkpoint = f"{outputs}/dau", f"{outputs}/ckpt"
+    live.start_snapshots(live.daily_active_users(ingest.read_stream(spark, landing, "app_events")),
+                         target, checkpoint).awaitTermination()
+    first = {r.activity_date: r.dau for r in live.latest_snapshot(spark, target).collect()}
+    pq.write_table(table.slice(n // 2), f"{landing}/app_events_1.parquet")
+    live.start_snapshots(live.daily_active_users(ingest.read_stream(spark, landing, "app_events")),
+                         target, checkpoint).awaitTermination()
+    final = live.latest_snapshot(spark, target)
+    assert sum(first.values()) < sum(r.dau for r in final.collect())
+    assert_same_rows(final, source, sql.STREAM_DAILY_ACTIVE_USERS_SQL)
