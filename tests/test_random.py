@@ -89,3 +89,62 @@ def test_funnel_reach_matches_brute_force(spark, drawn):
             reach.setdefault(kind, set()).add(user)
     got = {r.event_type: r.total_users for r in funnel.funnel(df).collect()}
     assert got == {k: len(v) for k, v in reach.items()}
+
+
+SESSION_SCHEMA = ("event_id long, session_id string, event_type string, event_timestamp timestamp_ntz, "
+                  "restaurant_id string, cart_value decimal(18,2)")
+session_event = st.tuples(st.sampled_from(["s1", "s2", None]),
+                          st.sampled_from(list(FUNNEL_STEPS)),
+                          st.one_of(st.none(), offsets),
+                          st.sampled_from([None, None, "R1", "R2"]),
+                          st.sampled_from([None, None, 10, 25]))
+
+
+def _session_frame(spark, drawn):
+    from decimal import Decimal
+    rows = [(i + 1, sid, kind, None if off is None else BASE + dt.timedelta(seconds=off), rest,
+             None if cart is None else Decimal(cart))
+            for i, (sid, kind, off, rest, cart) in enumerate(drawn)]
+    return spark.createDataFrame(rows, SESSION_SCHEMA), rows
+
+
+@SETTINGS
+@given(drawn=st.lists(session_event, min_size=1, max_size=30))
+def test_carried_context_matches_brute_force(spark, drawn):
+    df, rows = _session_frame(spark, drawn)
+    expected = {}
+    placed = sorted((r for r in rows if r[1] is not None and r[3] is not None), key=lambda r: (r[3], r[0]))
+    latest = {}
+    for event_id, sid, _, _, rest, cart in placed:
+        last = latest.setdefault(sid, [None, None])
+        last[0] = rest if rest is not None else last[0]
+        last[1] = cart if cart is not None else last[1]
+        expected[event_id] = tuple(last)
+    for event_id, sid, _, ts, rest, cart in rows:
+        if sid is None or ts is None:
+            expected[event_id] = (rest, cart)
+    for bucket in ("minute", "hour"):
+        got = {r.event_id: (r.restaurant_id, r.cart_value)
+               for r in derive.carry_session_context(df, bucket=bucket).collect()}
+        assert got == expected
+
+
+@SETTINGS
+@given(drawn=st.lists(session_event, min_size=1, max_size=30))
+def test_step_transitions_match_brute_force(spark, drawn):
+    df, rows = _session_frame(spark, drawn)
+    by_session = {}
+    for event_id, sid, kind, ts, _, _ in rows:
+        if sid is not None and ts is not None:
+            by_session.setdefault(sid, []).append((ts, event_id, FUNNEL_STEPS.index(kind)))
+    pairs = {}
+    for events in by_session.values():
+        events.sort()
+        for (t0, _, p0), (t1, _, p1) in zip(events, events[1:]):
+            if p1 == p0 + 1:
+                pairs.setdefault(p0, []).append((t1 - t0).total_seconds())
+    expected = {(FUNNEL_STEPS[p], FUNNEL_STEPS[p + 1]): (len(v), max(v)) for p, v in pairs.items()}
+    for bucket in ("minute", "hour"):
+        got = {(r.from_step, r.to_step): (r.transitions, r.max_seconds)
+               for r in funnel.step_transition_times(df, bucket=bucket).collect()}
+        assert got == expected
