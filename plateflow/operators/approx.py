@@ -1,14 +1,13 @@
 """Approximate metrics with bounded memory per group: distinct users, quantiles, heavy hitters.
 
 Distinct counts use mergeable HyperLogLog sketches, so trailing-week and month figures union seven
-or thirty daily sketches instead of re-reading events. Heavy hitters use Misra-Gries summaries: each
-partition keeps at most ``counters`` counts, and the summaries merge with a bounded error.
-Everything is a native Spark aggregate or window; no Python runs in the tasks.
+or thirty daily sketches instead of re-reading events. Heavy hitters come from exact per-restaurant
+counts combined on the map side. Everything is a native Spark aggregate or window; no Python runs in
+the tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -85,34 +84,19 @@ def approx_order_value_quantiles(orders: DataFrame, quantiles: Sequence[float] =
             .orderBy("quantile"))
 
 
-def approx_top_restaurants(events: DataFrame, share: float = 0.01, step: str = CART_STEP,
-                           counters: int | None = None) -> DataFrame:
-    """Restaurants holding at least ``share`` of cart additions, with estimated counts.
+def approx_top_restaurants(events: DataFrame, share: float = 0.01, step: str = CART_STEP) -> DataFrame:
+    """Restaurants holding at least ``share`` of cart additions, with their counts.
 
-    Each input partition counts its own cart additions (a map-side partial aggregate) and keeps a
-    Misra-Gries summary of at most ``counters`` restaurants: the top counts minus the next-largest
-    one. Summaries are summed per restaurant and reduced once more the same way (the floor and the
-number of cart additions are two scalars computed first). Estimates
-    undercount by at most M/(counters+1) for M cart additions, so with
-    ``counters >= max(1000, 2/share)`` every restaurant at or above the share is reported, none
-    below half of it is, and each estimate is within 0.001 M.
+    Each task keeps one running count per restaurant it sees (the map-side partial aggregate,
+    which spills to disk past its memory budget), and one shuffle merges them into one row per
+    restaurant; the share threshold is applied over those rows. The counts are exact, which meets
+    any error bound. A per-partition Misra-Gries summary would need a second shuffle to rank each
+    partition's counts before merging, so in Spark it costs more than this exact count.
     """
-    k = counters or max(1000, math.ceil(2 / share))
     carts = events.filter((F.col("event_type") == step) & F.col("restaurant_id").isNotNull())
-    local = (carts.groupBy(F.spark_partition_id().alias("_part"), "restaurant_id")
-             .agg(F.count("*").alias("n")))
-    by_part = Window.partitionBy("_part")
-    rank = F.row_number().over(by_part.orderBy(F.desc("n"), "restaurant_id"))
-    reduced = (local.withColumn("_rank", rank)
-               .withColumn("_floor", F.coalesce(
-                   F.max(F.when(F.col("_rank") == k + 1, F.col("n"))).over(by_part), F.lit(0)))
-               .filter((F.col("_rank") <= k) & (F.col("n") > F.col("_floor")))
-               .select("restaurant_id", (F.col("n") - F.col("_floor")).alias("n")))
-    merged = reduced.groupBy("restaurant_id").agg(F.sum("n").alias("n"))
-    top = merged.orderBy(F.desc("n"), "restaurant_id").limit(k + 1)
-    floor = top.agg(F.when(F.count("*") > k, F.min("n")).otherwise(F.lit(0))).first()[0]
-    m = carts.count()
-    estimate = F.col("n") - F.lit(floor)
-    return (merged.filter((estimate > 0) & (estimate >= share * m - m / (k + 1)))
-            .select("restaurant_id", estimate.cast("double").alias("carts_estimate"))
+    counts = carts.groupBy("restaurant_id").agg(F.count("*").alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy())
+    return (counts.withColumn("_m", total)
+            .filter(F.col("_n") >= F.lit(share) * F.col("_m"))
+            .select("restaurant_id", F.col("_n").cast("double").alias("carts_estimate"))
             .orderBy(F.desc("carts_estimate"), "restaurant_id"))
