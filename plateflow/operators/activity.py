@@ -26,7 +26,7 @@ def user_days(events: DataFrame) -> DataFrame:
 def active_users(events: DataFrame) -> DataFrame:
     """Distinct users per event date, with WAU and MAU as the historical view computes them.
 
-    The original view tests each event against its own date inside a one-day group, so WAU and MAU
+    The historical view tests each event against its own date inside a one-day group, so WAU and MAU
     always equal DAU on dated rows; on the row for events without a timestamp they are 0. A date
     whose events all lack a user still has a row, with 0 users.
     """
