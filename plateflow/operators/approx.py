@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions import day_of, step_position
 from plateflow.schemas import CART_STEP, FUNNEL_STEPS
+from plateflow.session import ensure_checkpoint_dir
 
 # HyperLogLog size: 2^14 registers, a relative standard error of about 0.8%.
 SKETCH_LG_K = 14
@@ -89,14 +90,15 @@ def approx_top_restaurants(events: DataFrame, share: float = 0.01, step: str = C
 
     Each task keeps one running count per restaurant it sees (the map-side partial aggregate,
     which spills to disk past its memory budget), and one shuffle merges them into one row per
-    restaurant; the share threshold is applied over those rows. The counts are exact, which meets
+    restaurant. Those rows are checkpointed, their total is computed as a scalar, and the share
+    threshold is applied to them. The counts are exact, which meets
     any error bound. A per-partition Misra-Gries summary would need a second shuffle to rank each
     partition's counts before merging, so in Spark it costs more than this exact count.
     """
+    ensure_checkpoint_dir(events.sparkSession)
     carts = events.filter((F.col("event_type") == step) & F.col("restaurant_id").isNotNull())
-    counts = carts.groupBy("restaurant_id").agg(F.count("*").alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
-    return (counts.withColumn("_m", total)
-            .filter(F.col("_n") >= F.lit(share) * F.col("_m"))
+    counts = carts.groupBy("restaurant_id").agg(F.count("*").alias("_n")).checkpoint(eager=True)
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return (counts.filter(F.col("_n") >= F.lit(share * total))
             .select("restaurant_id", F.col("_n").cast("double").alias("carts_estimate"))
             .orderBy(F.desc("carts_estimate"), "restaurant_id"))
