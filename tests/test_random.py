@@ -148,3 +148,15 @@ def test_step_transitions_match_brute_force(spark, drawn):
         got = {(r.from_step, r.to_step): (r.transitions, r.max_seconds)
                for r in funnel.step_transition_times(df, bucket=bucket).collect()}
         assert got == expected
+
+
+@SETTINGS
+@given(sessions=st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3", "u4"]), st.integers(1, 7)),
+                         min_size=1, max_size=12))
+def test_funnel_never_rises_on_prefix_sessions(spark, sessions):
+    rows = []
+    for s, (user, depth) in enumerate(sessions):
+        for i in range(depth):
+            rows.append((len(rows) + 1, user, FUNNEL_STEPS[i], BASE + dt.timedelta(hours=s, minutes=i)))
+    reach = [r.total_users for r in funnel.funnel(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert reach == sorted(reach, reverse=True)
