@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -28,7 +29,7 @@ class ChunkEncoder:
     spaces at which a chunk starts. Keeps at most ``keep`` chunks between calls."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]],
-                 cuts: Callable[[np.ndarray], np.ndarray], keep: int = 400_000):
+                 cuts: Callable[[np.ndarray], np.ndarray], keep: int = 150_000):
         self.encode, self.cuts, self.keep, self.known = encode, cuts, keep, {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,9 +70,11 @@ def byte_level_cuts(body: np.ndarray) -> np.ndarray:
     return marks
 
 
+@lru_cache(maxsize=1)
 def byte_level_encoder(tokenizer_json: bytes) -> ChunkEncoder:
     """An encoder for a byte-level BPE vocabulary whose ids follow the order of its merges.
 
+    A worker process keeps it, and the chunks it knows, from one task to the next.
     Special tokens written out in a text are ordinary text.
     """
     import tiktoken

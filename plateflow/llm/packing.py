@@ -27,7 +27,7 @@ from plateflow.llm.chunk_ids import byte_level_encoder
 STEPS = 64
 DEPTH = 3
 # Tokens that a task packs at once.
-PORTION = 6_000_000
+PORTION = 1_000_000
 
 
 def fillings(steps: int = STEPS, depth: int = DEPTH) -> np.ndarray:
@@ -125,8 +125,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
             lengths, ids = np.concatenate(sizes), np.concatenate(parts)
             begins = np.cumsum(lengths) - lengths
             rows = np.array(plan_windows(lengths, window, plans), np.int64)
-            names, body = pa.chunked_array(keys).combine_chunks(), memoryview(ids.astype("<u4").tobytes())
-            for some in np.array_split(rows, len(rows) // 8192 + 1):
+            names, body = pa.chunked_array(keys).combine_chunks(), ids.astype("<u4").tobytes()
+            for some in np.array_split(rows, len(rows) // 1024 + 1):
                 d, start, n, sequence, offset = some.T
                 at = (begins[d] + start) * 4
                 cut = pa.array([body[a:b] for a, b in zip(at.tolist(), (at + 4 * n).tolist())], pa.binary())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -104,6 +105,19 @@ class Normalizer:
         return np.repeat(source, widths), np.concatenate([[0], ends[at[1:] + np.arange(len(sizes))]])
 
 
+@lru_cache(maxsize=1)
+def load_model(blob: bytes) -> tuple:
+    """The model, the bytes that each of its pieces stands for, and an encoder by chunks where it allows one.
+
+    A worker process keeps them from one task to the next."""
+    import sentencepiece
+
+    processor, normalizer = sentencepiece.SentencePieceProcessor(model_proto=blob), Normalizer.of_model(blob)
+    widths = np.array([1 if processor.is_byte(i) else 0 if processor.is_control(i) else len(processor.id_to_piece(i).encode())
+                       for i in range(processor.get_piece_size())])
+    return processor, normalizer, widths, piece_encoder(processor) if normalizer.only_spaces and normalizer.dummy_prefix else None
+
+
 def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text with the SentencePiece model at path ``model``, and decode it again.
 
@@ -116,17 +130,11 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     gives no rows. Other columns are not read.
     """
     blob = Path(model).read_bytes()
-    normalizer = Normalizer.of_model(blob)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import sentencepiece
-
-        processor = sentencepiece.SentencePieceProcessor(model_proto=blob)
-        widths = np.array([1 if processor.is_byte(i) else 0 if processor.is_control(i) else len(processor.id_to_piece(i).encode())
-                           for i in range(processor.get_piece_size())])
-        chunked = piece_encoder(processor) if normalizer.only_spaces and normalizer.dummy_prefix else None
+        processor, normalizer, widths, chunked = load_model(blob)
         end = processor.eos_id()
-        for batch in slices(batches, text, 2 << 20):
+        for batch in slices(batches, text):
             texts = batch.column(text)
             if chunked:
                 ids, at = chunked(texts)
