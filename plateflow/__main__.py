@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--output")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="only without spark-submit, which sets it")
     parser.add_argument("--show", type=int, default=50)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)

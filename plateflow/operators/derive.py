@@ -156,7 +156,8 @@ def sessions_by_inactivity_gap(events: DataFrame, gap_minutes: int = 30,
                 .withColumn("_inherited", F.last("_last_start", ignorenulls=True).over(before))
                 .select("user_id", "_bucket", "_opens", "_first", "_inherited"))
 
-    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    # By range, not by row: events that share the visit's first timestamp belong to it in any order.
+    so_far = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     cut = F.col("_local_cut") | ((F.col("ts") == F.col("_first")) & F.col("_opens"))
     visits = (local.join(stitched, ["user_id", "_bucket"], "left")
               .withColumn("visit_start", F.coalesce(F.max(F.when(cut, F.col("ts"))).over(so_far),

@@ -343,7 +343,7 @@ def approx_top_restaurants_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_propensity_report(spark: SparkSession, root: str) -> DataFrame:
-    return models.churn_propensity(loaded_users(spark, root, ['user_id', 'signup_date']), loaded_events(spark, root, unique=False),
+    return models.churn_propensity(loaded_users(spark, root, ['user_id', 'signup_date']), loaded_events(spark, root),
                                    loaded_orders(spark, root), CHURN_CUTOFF)
 
 

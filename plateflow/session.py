@@ -19,16 +19,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "plateflow",
-                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "plateflow",
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the library's defaults.
 
-    On a cluster, ``master`` comes from spark-submit and ``shuffle_partitions`` should be sized so
-    each shuffle partition holds roughly 128-256 MB; AQE then coalesces small ones at run time.
+    ``master`` and ``shuffle_partitions`` are set only when given, so those of spark-submit hold. Size
+    the partitions so that each holds roughly 128-256 MB; AQE then coalesces small ones at run time.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-                       **(extra or {})}.items():
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {}
+    for key, value in {**DEFAULT_CONF, **partitions, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -29,12 +29,14 @@ class Warehouse:
     def create_tables(self) -> DataFrame:
         """Create the database and any missing table; report every table's columns.
 
-        Existing tables and their rows are kept.
+        Existing tables and their rows are kept. With a ``location``, each table has its own folder
+        there, so another process finds the rows again by creating the tables over the same folder.
         """
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         for name, (schema, _) in TABLES.items():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({_ddl(schema)}) USING parquet")
+            where = f" LOCATION '{self.location}/{name}'" if self.location else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({_ddl(schema)}) USING parquet{where}")
         return self.columns()
 
     def columns(self) -> DataFrame:

@@ -35,12 +35,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table as they land in ``folder`` (``<name>*.parquet``)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream one table as its files land: ``<name>*.parquet`` in ``folder``, single files or folders of part files."""
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def typed_events(stream: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ maximum, as flags and the largest cart only grow.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark import cloudpickle
@@ -133,26 +132,23 @@ def _millis(duration: str) -> int:
     return int(float(amount) * scale)
 
 
-def _drain(query: StreamingQuery, max_wait_s: float) -> None:
-    """Stop once every available file is read and every session has timed out and been emitted.
+def close_all_sessions(spark: SparkSession, folder: str, target: str, checkpoint: str, idle: str) -> None:
+    """Read every event file available now, and return once each session was idle and is written.
 
-    Processing-time timeouts keep a query running batches without new data, so it never looks
-    idle to ``processAllAvailable``; progress reports tell when input has been read, the latest
-    batch found nothing new and the state is empty instead.
+    A batch takes all files that are there when it starts, except that the first one after a restart may
+    repeat what was planned before. So after a later batch that found nothing new and left no open
+    session, every session is written. There is no time limit; a failed stream raises.
     """
-    deadline = time.time() + max_wait_s
-    while time.time() < deadline:
-        if query.exception():
-            raise query.exception()
-        progress = query.lastProgress
-        if progress:
-            this_run = query.recentProgress
-            fed = any(p["numInputRows"] > 0 for p in this_run) or len(this_run) >= 3
-            empty = all(op["numRowsTotal"] == 0 for op in progress["stateOperators"])
-            if fed and empty and progress["numInputRows"] == 0:
-                break
-        time.sleep(0.5)
-    query.stop()
+    query = start_session_closes(spark, folder, target, checkpoint, idle)
+    try:
+        while not query.awaitTermination(1):
+            last = query.lastProgress
+            if (last and last["stateOperators"] and last["batchId"] > query.recentProgress[0]["batchId"]
+                    and not last["numInputRows"] and not any(op["numRowsTotal"] for op in last["stateOperators"])):
+                return
+        raise RuntimeError("the session stream stopped before all sessions were closed")
+    finally:
+        query.stop()
 
 
 # Jobs taking (spark, root): run the stream over the files available now and return the result.
@@ -182,11 +178,8 @@ def stream_hourly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return latest_snapshot(spark, target)
 
 
-def stream_session_abandonment_job(spark: SparkSession, root: str, idle: str = "2 seconds",
-                                   max_wait_s: float = 120.0) -> DataFrame:
+def stream_session_abandonment_job(spark: SparkSession, root: str, idle: str = "2 seconds") -> DataFrame:
     """Close every session of the files available now (with a short idle time) and merge them."""
     target = fresh_dir(spark, "sessions-stream")
-    query = start_session_closes(spark, root, target, fresh_dir(spark, "sessions-stream-ckpt"),
-                                 idle=idle)
-    _drain(query, max_wait_s)
+    close_all_sessions(spark, root, target, fresh_dir(spark, "sessions-stream-ckpt"), idle)
     return merged_sessions(spark.read.parquet(target))

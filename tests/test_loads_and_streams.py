@@ -173,12 +173,10 @@ def test_sessions_reopened_after_closing_merge_into_one_row(spark, data_dir):
     n = table.num_rows
     pq.write_table(table.slice(0, n // 2), f"{landing}/app_events_0.parquet")
     target, checkpoint = f"{outputs}/out", f"{outputs}/ckpt"
-    query = live.start_session_closes(spark, landing, target, checkpoint, idle="1 second")
-    live._drain(query, 120)
+    live.close_all_sessions(spark, landing, target, checkpoint, idle="1 second")
     first = spark.read.parquet(target).count()
     pq.write_table(table.slice(n // 2), f"{landing}/app_events_1.parquet")
-    query = live.start_session_closes(spark, landing, target, checkpoint, idle="1 second")
-    live._drain(query, 120)
+    live.close_all_sessions(spark, landing, target, checkpoint, idle="1 second")
     assert spark.read.parquet(target).count() >= first
     assert_same_rows(live.merged_sessions(spark.read.parquet(target)), f"{data_dir}/sf0.001",
                      sql.STREAM_SESSION_ABANDONMENT_SQL)
@@ -201,3 +199,62 @@ def test_live_metric_resumes_from_its_checkpoint(spark, data_dir):
     final = live.latest_snapshot(spark, target)
     assert sum(first.values()) < sum(r.dau for r in final.collect())
     assert_same_rows(final, source, sql.STREAM_DAILY_ACTIVE_USERS_SQL)
+
+
+def test_streams_read_tables_of_part_files(spark, data_dir):
+    """A large table is a folder of part files; streams give the same result as on single files."""
+    source, parts = f"{data_dir}/sf0.001", tempfile.mkdtemp()
+    for name in ("app_events", "food_orders"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    for job, statement in [(ingest.stream_events_ingest_job, sql.LOAD_EVENTS_SQL), (ingest.stream_orders_ingest_job, sql.LOAD_ORDERS_SQL),
+                           (live.stream_daily_active_users_job, sql.STREAM_DAILY_ACTIVE_USERS_SQL), (live.stream_funnel_job, sql.STREAM_FUNNEL_SQL),
+                           (live.stream_hourly_revenue_job, sql.STREAM_HOURLY_REVENUE_SQL),
+                           (live.stream_session_abandonment_job, sql.STREAM_SESSION_ABANDONMENT_SQL)]:
+        assert_same_rows(job(spark, parts), source, statement)
+
+
+def test_stored_tables_outlive_their_catalog(spark, data_dir):
+    """Another process knows no table of the first one, only the folder: it finds all rows and adds none twice."""
+    from plateflow.plans.tables import loaded_users
+    from plateflow.schemas import TABLES
+    from plateflow.sources.catalog import Warehouse
+
+    users, folder = loaded_users(spark, f"{data_dir}/sf0.001"), tempfile.mkdtemp()
+    first = Warehouse(spark, "kept_once", folder)
+    first.create_tables()
+    first.append_new("users", users)
+    for name in TABLES:  # the catalog forgets them; their files stay
+        spark.sql(f"DROP TABLE kept_once.{name}")
+    second = Warehouse(spark, "kept_twice", folder)
+    second.create_tables()
+    assert second.table("users").count() == users.count()
+    second.append_new("users", users)
+    assert second.table("users").count() == users.count()
+
+
+def test_a_failed_key_read_is_not_an_empty_table(spark):
+    from plateflow.sources import jdbc
+
+    with pytest.raises(Exception, match="(?i)driver|suitable"):
+        jdbc.write_jdbc(spark.range(3), "jdbc:nosuchdatabase:x", "t", key="id")
+
+
+def test_session_settings_given_outside_survive(spark):
+    from plateflow.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    assert build_session().conf.get("spark.sql.shuffle.partitions") == "13"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_visits_keep_events_with_tied_times_together(spark):
+    from datetime import datetime, timedelta
+
+    from plateflow.operators.derive import sessions_by_inactivity_gap
+
+    start = datetime(2024, 3, 1, 9, 5)
+    times = [start] * 3 + [start + timedelta(minutes=40)] * 605
+    events = spark.createDataFrame([("u", t) for t in times], "user_id string, event_timestamp timestamp_ntz").repartition(7)
+    visits = sessions_by_inactivity_gap(events).orderBy("visit_start").collect()
+    assert [(v.visit_start, v.event_count) for v in visits] == [(times[0], 3), (times[-1], 605)]
