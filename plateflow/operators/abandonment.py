@@ -77,3 +77,22 @@ def user_abandonment_rate(events: DataFrame, cart: str = CART_STEP,
         F.count_if(F.col("carted") & ~F.col("completed")).alias("abandoned_users"))
     return counts.select(*by, "carted_users", "abandoned_users",
                          pct("abandoned_users", "carted_users").alias("user_abandonment_rate_pct"))
+
+
+def abandonment_by_restaurant(events: DataFrame, cart: str = CART_STEP,
+                              complete: str = COMPLETE_STEP) -> DataFrame:
+    """Per restaurant: sessions that carted there, and those of them that completed no order at all.
+
+    A session that carts at two restaurants counts at both. Repeated events change nothing. Both
+    sides are distinct before they meet, so a busy session adds one row per restaurant.
+    """
+    placed = events.filter(F.col("session_id").isNotNull())
+    carts = (placed.filter((F.col("event_type") == cart) & F.col("restaurant_id").isNotNull())
+             .select("session_id", "restaurant_id").distinct())
+    completed = (placed.filter(F.col("event_type") == complete)
+                 .select("session_id").distinct().withColumn("_completed", F.lit(True)))
+    counts = (carts.join(completed, "session_id", "left").groupBy("restaurant_id")
+              .agg(F.count("*").alias("cart_sessions"),
+                   F.count_if(F.col("_completed").isNull()).alias("abandoned_sessions")))
+    return (counts.withColumn("abandonment_rate_pct", pct("abandoned_sessions", "cart_sessions"))
+            .orderBy("restaurant_id"))

@@ -98,3 +98,12 @@ def rolling_active_users(events: DataFrame, window_days: int = 7) -> DataFrame:
             .select(F.col("d").alias("activity_date"), F.col("dau").cast("long").alias("DAU"),
                     F.col("WAU").cast("long").alias("WAU"), F.col("MAU").cast("long").alias("MAU"))
             .orderBy("activity_date"))
+
+
+def weekly_active_users_by_channel(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct active users per week (from Monday) and acquisition channel; unknown users are dropped."""
+    weeks = (user_days(events)
+             .select("user_id", F.trunc("activity_date", "week").alias("week_start")).distinct())
+    return (weeks.join(users.select("user_id", "channel"), "user_id")
+            .groupBy("week_start", "channel").agg(F.count("*").alias("active_users"))
+            .orderBy("week_start", F.asc_nulls_first("channel")))

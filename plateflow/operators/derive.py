@@ -31,9 +31,12 @@ def enrich_events(events: DataFrame, users: DataFrame,
     """Replace each event's ``columns`` with its user's profile values; unknown users get NULL.
 
     A left join on user_id; adaptive execution broadcasts the users side when it is small at run
-    time and splits a very active user's events across tasks when it is not.
+    time and splits a very active user's events across tasks when it is not. It can only split when
+    both sides arrive straight from a shuffle, so the profiles are first spread by all their
+    columns: otherwise the join would run in the stage that built them.
     """
-    profile = users.select("user_id", *[F.col(c).alias(f"_user_{c}") for c in columns])
+    profile = (users.select("user_id", *[F.col(c).alias(f"_user_{c}") for c in columns])
+               .repartition("user_id", *[f"_user_{c}" for c in columns]))
     kept = [c for c in events.columns if c not in columns]
     return (events.join(profile, "user_id", "left")
             .select(*kept, *[F.col(f"_user_{c}").alias(c) for c in columns]))
@@ -48,34 +51,28 @@ def carry_session_context(events: DataFrame,
     without a session or a time keep their own values: each forms a partition of its own.
 
     The running window is partitioned by (session, time bucket), so one enormous session is spread
-    over many tasks. Each bucket's last carried value is read off that window's output (no further
-    shuffle), carried across the session's earlier buckets on a table of one row per bucket, and
-    left-joined back to fill events whose bucket has no value of its own yet. The events are read
-    and shuffled once; both uses of the window share its exchange.
+    over many tasks. Each bucket's last carried value is read off that window's output, carried
+    across the session's earlier buckets on a table of one row per bucket, and left-joined back to
+    fill events whose bucket has no value of its own yet. Session and bucket form a single key that
+    is never NULL, so the join keeps the window's partitioning and moves only the bucket table.
     """
     placed = F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
-    keys = ["session_id", "_solo", "_bucket"]
-    rows = events.select("event_id", "session_id", "event_timestamp", *columns,
-                         F.when(~placed, F.col("event_id")).alias("_solo"),
-                         F.date_trunc(bucket, "event_timestamp").alias("_bucket"))
-    so_far = (Window.partitionBy(*keys).orderBy("event_timestamp", "event_id")
+    part = F.struct("session_id", F.when(~placed, F.col("event_id")).alias("solo"),
+                    F.date_trunc(bucket, "event_timestamp").alias("bucket"))
+    so_far = (Window.partitionBy("_part").orderBy("event_timestamp", "event_id")
               .rowsBetween(Window.unboundedPreceding, 0))
-    local = rows.select("event_id", "session_id", "event_timestamp", "_solo", "_bucket",
-                        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns])
+    local = (events.select("event_id", "event_timestamp", *columns, part.alias("_part"))
+             .select("event_id", "event_timestamp", "_part",
+                     *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns]))
     at = F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"))
-    ends = local.groupBy(*keys).agg(*[F.max_by(F.col(c), at).alias(f"_end_{c}") for c in columns])
-    earlier = (Window.partitionBy("session_id", "_solo").orderBy("_bucket")
+    ends = local.groupBy("_part").agg(*[F.max_by(F.col(c), at).alias(f"_end_{c}") for c in columns])
+    earlier = (Window.partitionBy("_part.session_id", "_part.solo").orderBy("_part.bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
-    inherited = ends.select(*[F.col(k).alias(f"_in{k}") for k in keys],
-                            *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_in_{c}")
-                              for c in columns])
-    match = None
-    for k in keys:
-        cond = local[k].eqNullSafe(inherited[f"_in{k}"])
-        match = cond if match is None else match & cond
-    return (local.join(inherited, match, "left")
-            .select("event_id", "session_id", "event_timestamp",
-                    *[F.coalesce(local[c], F.col(f"_in_{c}")).alias(c) for c in columns]))
+    inherited = ends.select("_part", *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_in_{c}")
+                                       for c in columns])
+    return (local.join(inherited, "_part", "left")
+            .select("event_id", F.col("_part.session_id").alias("session_id"), "event_timestamp",
+                    *[F.coalesce(c, f"_in_{c}").alias(c) for c in columns]))
 
 
 def orders_from_events(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
@@ -113,16 +110,17 @@ def orders_from_events(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
 def flag_first_orders(orders: DataFrame) -> DataFrame:
     """Mark each user's earliest order (by timestamp, then order id) as the first; ignore the stored flag.
 
-    The earliest (timestamp, order id) per user is an aggregate that combines on the map side and
-    is joined back, so a user with millions of orders is never sorted in one task.
+    The earliest (timestamp, order id) per user is an aggregate that combines on the map side. It is
+    joined back on the order id, which is unique, so a user with millions of orders is never in one
+    task.
     """
     key = F.struct(F.col("order_timestamp").alias("t"), F.col("order_id").alias("o"))
     firsts = (orders.filter(F.col("user_id").isNotNull()).groupBy("user_id")
-              .agg(F.min(key).alias("_first")))
-    return (orders.select("order_id", "user_id", key.alias("_key"))
-            .join(firsts, "user_id", "left")
+              .agg(F.min(key).alias("_first"))
+              .select(F.col("_first.o").alias("order_id"), F.lit(True).alias("_is_first")))
+    return (orders.select("order_id", "user_id").join(firsts, "order_id", "left")
             .select("order_id", "user_id",
-                    F.coalesce(F.col("_key") == F.col("_first"), F.lit(False)).alias("is_first_order")))
+                    F.coalesce("_is_first", F.lit(False)).alias("is_first_order")))
 
 
 def sessions_by_inactivity_gap(events: DataFrame, gap_minutes: int = 30,

@@ -339,11 +339,23 @@ def approx_top_restaurants_report(spark: SparkSession, root: str) -> DataFrame:
         loaded_events(spark, root, columns=["event_id", "event_type", "restaurant_id"]))
 
 
+# Channels and restaurants
+
+
+def weekly_active_users_by_channel_report(spark: SparkSession, root: str) -> DataFrame:
+    return activity.weekly_active_users_by_channel(
+        loaded_events(spark, root, unique=False), loaded_users(spark, root, ["user_id", "channel"]))
+
+
+def abandonment_by_restaurant_report(spark: SparkSession, root: str) -> DataFrame:
+    return abandonment.abandonment_by_restaurant(loaded_events(spark, root, unique=False))
+
+
 # Models
 
 
 def churn_propensity_report(spark: SparkSession, root: str) -> DataFrame:
-    return models.churn_propensity(loaded_users(spark, root, ['user_id', 'signup_date']), loaded_events(spark, root),
+    return models.churn_propensity(loaded_users(spark, root, ['user_id', 'signup_date']), loaded_events(spark, root, columns=["event_id", "user_id", "event_type", "event_timestamp"]),
                                    loaded_orders(spark, root), CHURN_CUTOFF)
 
 
