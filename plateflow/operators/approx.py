@@ -1,13 +1,13 @@
 """Approximate metrics with bounded memory per group: distinct users, quantiles, heavy hitters.
 
 Distinct counts use mergeable HyperLogLog sketches, so trailing-week and month figures union seven
-or thirty daily sketches instead of re-reading events. Heavy hitters come from exact per-restaurant
-counts combined on the map side. Everything is a native Spark aggregate or window; no Python runs in
-the tasks.
+or thirty daily sketches instead of re-reading events. Heavy hitters come from a frequent-items sketch.
+Everything is a native Spark aggregate or window; no Python runs in the tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from plateflow.functions import day_of, step_position
 from plateflow.schemas import CART_STEP, FUNNEL_STEPS
-from plateflow.session import ensure_checkpoint_dir
 
 # HyperLogLog size: 2^14 registers, a relative standard error of about 0.8%.
 SKETCH_LG_K = 14
@@ -37,24 +36,25 @@ def approx_rolling_active_users(events: DataFrame, window_days: int = 7,
                                 lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated daily, trailing-week and calendar-month distinct users per active date.
 
-    One sketch per date is built from the events; week and month estimates union those daily
-    sketches, so the events are read once.
+    One sketch per date is built from the events. Each daily sketch is then sent to every date whose
+    week or month contains it, and one aggregate unions what each date received.
     """
-    daily = (_active(events).groupBy("activity_date")
-             .agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch")))
-    weekly = (daily.select(F.explode(F.sequence("activity_date",
-                                                F.date_add("activity_date", window_days - 1)))
-                           .alias("activity_date"), "sketch")
-              .groupBy("activity_date").agg(F.hll_union_agg("sketch").alias("week_sketch")))
-    monthly = (daily.groupBy(F.trunc("activity_date", "month").alias("_month"))
-               .agg(F.hll_union_agg("sketch").alias("month_sketch")))
-    return (daily.join(weekly, "activity_date")
-            .join(monthly, F.trunc(daily["activity_date"], "month") == monthly["_month"])
-            .select("activity_date",
-                    F.hll_sketch_estimate("sketch").cast("double").alias("dau_estimate"),
-                    F.hll_sketch_estimate("week_sketch").cast("double").alias("wau_estimate"),
-                    F.hll_sketch_estimate("month_sketch").cast("double").alias("mau_estimate"))
-            .orderBy("activity_date"))
+    daily = (_active(events).groupBy(F.col("activity_date").alias("_day"))
+             .agg(F.hll_sketch_agg("user_id", lg_k).alias("_sketch")))
+    week_end = F.date_add("_day", window_days - 1)
+    reached = F.sequence(F.trunc("_day", "month").cast("date"), F.greatest(F.last_day("_day"), week_end))
+    sent = daily.select("_day", "_sketch", F.explode(reached).alias("activity_date"))
+    same_day = F.col("_day") == F.col("activity_date")
+    in_week = F.col("activity_date").between(F.col("_day"), week_end)
+    in_month = F.trunc("_day", "month") == F.trunc("activity_date", "month")
+
+    def users(where: F.Column) -> F.Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(where, F.col("_sketch")))).cast("double")
+
+    return (sent.groupBy("activity_date")
+            .agg(F.max(same_day).alias("_active"), users(same_day).alias("dau_estimate"),
+                 users(in_week).alias("wau_estimate"), users(in_month).alias("mau_estimate"))
+            .filter("_active").drop("_active").orderBy("activity_date"))
 
 
 def approx_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
@@ -85,20 +85,21 @@ def approx_order_value_quantiles(orders: DataFrame, quantiles: Sequence[float] =
             .orderBy("quantile"))
 
 
-def approx_top_restaurants(events: DataFrame, share: float = 0.01, step: str = CART_STEP) -> DataFrame:
-    """Restaurants holding at least ``share`` of cart additions, with their counts.
+def approx_top_restaurants(events: DataFrame, share: float = 0.01, error: float = 0.001,
+                           step: str = CART_STEP) -> DataFrame:
+    """Restaurants holding at least ``share`` of cart additions, with estimated counts.
 
-    Each task keeps one running count per restaurant it sees (the map-side partial aggregate,
-    which spills to disk past its memory budget), and one shuffle merges them into one row per
-    restaurant. Those rows are checkpointed, their total is computed as a scalar, and the share
-    threshold is applied to them. The counts are exact, which meets
-    any error bound. A per-partition Misra-Gries summary would need a second shuffle to rank each
-    partition's counts before merging, so in Spark it costs more than this exact count.
+    Each task keeps a frequent-items sketch of fixed size, and the sketches merge into one, so memory
+    does not grow with the number of restaurants. A sketch that tracks n items overstates a count by
+    less than 3.5 / n of all cart additions and never understates it; n is chosen to keep that below
+    ``error``. Every restaurant at or above ``share`` is therefore found.
     """
-    ensure_checkpoint_dir(events.sparkSession)
+    most = 2 * math.ceil(1 / share)
+    tracked = max(most, math.ceil(3.5 / error))
     carts = events.filter((F.col("event_type") == step) & F.col("restaurant_id").isNotNull())
-    counts = carts.groupBy("restaurant_id").agg(F.count("*").alias("_n")).checkpoint(eager=True)
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    return (counts.filter(F.col("_n") >= F.lit(share * total))
-            .select("restaurant_id", F.col("_n").cast("double").alias("carts_estimate"))
+    found = carts.agg(F.expr(f"approx_top_k(restaurant_id, {most}, {tracked})").alias("_top"),
+                      F.count("*").alias("_total"))
+    return (found.select("_total", F.explode("_top").alias("_x"))
+            .filter(F.col("_x.count") >= F.lit(share) * F.col("_total"))
+            .select(F.col("_x.item").alias("restaurant_id"), F.col("_x.count").cast("double").alias("carts_estimate"))
             .orderBy(F.desc("carts_estimate"), "restaurant_id"))

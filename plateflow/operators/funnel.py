@@ -120,34 +120,40 @@ def step_transition_times(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS
                           bucket: str = "hour") -> DataFrame:
     """Time between an event and the next event of its session when that one is the next step.
 
-    The next event is found inside (session, time bucket) partitions, so one enormous session is
-    spread over many tasks; the last event of a bucket pairs with the first event of the session's
-    next bucket, taken from a table of one row per bucket.
+    Transitions are found inside (session, time bucket) partitions, so one enormous session is spread
+    over many tasks. Each bucket is then reduced to one row: its first and last event and its totals
+    per step. The last event of a bucket pairs with the first of the session's next bucket, and the
+    totals of both kinds are added up. Events are read and shuffled once.
     """
     rows = (events.filter(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
                           & F.col("event_type").isin(*steps))
-            .select("session_id", "event_id", "event_timestamp",
-                    step_position("event_type", steps).alias("_pos"),
-                    F.date_trunc(bucket, "event_timestamp").alias("_bucket")))
-    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("event_timestamp", "event_id")
-    local = (rows.withColumn("_next_pos", F.lead("_pos").over(in_bucket))
-             .withColumn("_next_ts", F.lead("event_timestamp").over(in_bucket)))
-    first = F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"),
-                     F.col("_pos").alias("p"))
-    firsts = local.groupBy("session_id", "_bucket").agg(F.min(first).alias("_first"))
-    following = (firsts.withColumn("_following", F.lead("_first").over(
-        Window.partitionBy("session_id").orderBy("_bucket"))).drop("_first"))
-    paired = (local.join(following, ["session_id", "_bucket"], "left")
-              .withColumn("_next_pos", F.coalesce("_next_pos", F.col("_following.p")))
-              .withColumn("_next_ts", F.coalesce("_next_ts", F.col("_following.t")))
-              .filter(F.col("_next_pos") == F.col("_pos") + 1)
-              .withColumn("_micros", F.timestamp_diff("MICROSECOND", "event_timestamp", "_next_ts")))
+            .select("session_id", F.date_trunc(bucket, "event_timestamp").alias("_bucket"),
+                    F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"),
+                             step_position("event_type", steps).alias("p")).alias("_at")))
+
+    def micros(here: str, following: str, step: int | None = None) -> F.Column:
+        """Time from one event to the following one if that is the next step, else NULL."""
+        hop = F.col(f"{following}.p") == F.col(f"{here}.p") + 1
+        if step is not None:
+            hop &= F.col(f"{here}.p") == step
+        return F.when(hop, F.timestamp_diff("MICROSECOND", F.col(f"{here}.t"), F.col(f"{following}.t")))
+
+    def totals(step: int) -> F.Column:
+        took = micros("_at", "_next", step)
+        return F.struct(F.lit(step).alias("p"), F.count(took).alias("n"), F.sum(took).alias("sum"), F.max(took).alias("max"))
+
+    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("_at")
+    buckets = (rows.withColumn("_next", F.lead("_at").over(in_bucket)).groupBy("session_id", "_bucket")
+               .agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"),
+                    F.array(*[totals(p) for p in range(1, len(steps))]).alias("_within")))
+    stitched = buckets.withColumn("_then", F.lead("_first").over(Window.partitionBy("session_id").orderBy("_bucket")))
+    took = micros("_last", "_then")
+    across = F.struct(F.col("_last.p").alias("p"), F.when(took.isNotNull(), 1).otherwise(0).cast("long").alias("n"),
+                      took.alias("sum"), took.alias("max"))
     names = F.array(*[F.lit(s) for s in steps])
-    return (paired.groupBy("_pos")
-            .agg(F.count("*").alias("transitions"),
-                 (F.avg("_micros") / 1e6).alias("avg_seconds"),
-                 F.floor(F.max("_micros") / 1e6).cast("long").alias("max_seconds"))
-            .select(F.element_at(names, F.col("_pos")).alias("from_step"),
-                    F.element_at(names, F.col("_pos") + 1).alias("to_step"),
-                    "transitions", "avg_seconds", "max_seconds", "_pos")
-            .orderBy("_pos").drop("_pos"))
+    return (stitched.select(F.inline(F.concat("_within", F.array(across)))).filter("n > 0").groupBy("p")
+            .agg(F.sum("n").alias("transitions"), (F.sum("sum") / F.sum("n") / 1e6).alias("avg_seconds"),
+                 F.floor(F.max("max") / 1e6).cast("long").alias("max_seconds"))
+            .orderBy("p")
+            .select(F.element_at(names, F.col("p")).alias("from_step"), F.element_at(names, F.col("p") + 1).alias("to_step"),
+                    "transitions", "avg_seconds", "max_seconds"))

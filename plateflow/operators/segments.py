@@ -10,11 +10,12 @@ import datetime as dt
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions import amount_pct, exact_mean_money, round_money, tier
 from plateflow.operators.ranking import global_positions
+from plateflow.session import ensure_checkpoint_dir
 
 # Lifetime tiers by distinct order count; below the last level a user is churned.
 LIFETIME_TIERS = ((8, "Power"), (4, "Regular"), (1, "Casual"))
@@ -126,17 +127,19 @@ def monthly_segments(orders: DataFrame) -> DataFrame:
                           "orders_30d", "avg_order_value", "last_order_date")
 
 
-def segment_transitions(monthly: DataFrame) -> DataFrame:
+def segment_transitions(orders: DataFrame) -> DataFrame:
     """Users moving from one monthly segment (or none) to the next month's, per month pair.
 
     Each monthly row is a "from" for its month and a "to" for the month before, so one aggregate
     per (user, from_month) pairs them without a self join. Months from the earliest to the latest
     present count, even if empty; 'none' to 'none' never appears. The two bounding months are
-    computed first and applied as literal filters.
+    read off the order dates first and applied as literal filters.
     """
-    first, last = monthly.agg(F.min("segment_month"), F.max("segment_month")).first()
+    month = F.trunc("order_date", "month")
+    first, last = orders.filter(F.col("user_id").isNotNull()).agg(F.min(month), F.max(month)).first()
+    monthly = monthly_segments(orders)
     if first is None:
-        return monthly.sparkSession.createDataFrame(
+        return orders.sparkSession.createDataFrame(
             [], "from_month date, from_segment string, to_segment string, users long")
     sides = monthly.select(
         "user_id", F.explode(F.array(
@@ -158,30 +161,41 @@ def rfm_scores(users: DataFrame, orders: DataFrame, as_of=None) -> DataFrame:
     """Recency, frequency and spend scores 1..5 for every registered buyer, as equal fifths.
 
     For each measure buyers are sorted with the best last (ties by user_id); the buyer at position
-    i of N scores ``ceil(5 i / N)``. Positions come from a distributed sort, not a global window.
+    i of N scores ``ceil(5 i / N)``. A distributed sort finds the four buyers that end a fifth, and
+    every buyer's score is then one more than the number of those that come before them.
     """
+    ensure_checkpoint_dir(orders.sparkSession)
     totals = (orders.filter(F.col("user_id").isNotNull()).groupBy("user_id")
               .agg(F.count("order_id").alias("frequency"),
                    F.coalesce(F.sum("order_value"), F.lit(0)).cast("decimal(18,2)").alias("monetary"),
                    F.max("order_date").alias("_last"))
               .join(users.select("user_id"), "user_id", "left_semi")
-              .withColumn("recency_days", F.datediff(_date(as_of), "_last").cast("int"))
-              .drop("_last"))
+              .select("user_id", F.datediff(_date(as_of), "_last").cast("int").alias("recency_days"),
+                      "frequency", "monetary")
+              .checkpoint(eager=True))
     n = totals.count()
+    ends = [n * fifth // 5 for fifth in range(1, 5)]
+
+    def score(measure: Column) -> Column:
+        """``measure`` is never NULL and grows from the worst buyer to the best."""
+        place = totals.select(F.struct(measure.alias("m"), "user_id").alias("at"))
+        last = {r.position: r["at"] for r in
+                global_positions(place, ["at"]).filter(F.col("position").isin(ends)).collect()}
+        result = F.lit(1)
+        for end in ends:
+            if end:
+                m, user = last[end]
+                beyond = (measure > F.lit(m)) | ((measure == F.lit(m)) & (F.col("user_id") > F.lit(user)))
+            else:  # fewer than five buyers: nobody ends this fifth, so all come after it
+                beyond = F.lit(True)
+            result += beyond.cast("int")
+        return result
+
     if n == 0:
-        return totals.select("user_id", "recency_days", "frequency", "monetary",
-                             *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
-    totals = totals.checkpoint(eager=True)
-
-    def score(order_cols, name):
-        pos = global_positions(totals, order_cols, "_pos")
-        return pos.select("user_id", F.ceil(F.col("_pos") * 5 / F.lit(n)).cast("int").alias(name))
-
-    r = score([F.desc("recency_days"), F.asc("user_id")], "r_score")
-    f = score([F.asc("frequency"), F.asc("user_id")], "f_score")
-    m = score([F.asc("monetary"), F.asc("user_id")], "m_score")
-    return (totals.join(r, "user_id").join(f, "user_id").join(m, "user_id")
-            .select("user_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"))
+        return totals.select("*", *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
+    never = F.lit(2**31 - 1)  # a buyer without any order date comes last
+    return totals.select("*", score(F.coalesce(-F.col("recency_days"), never)).alias("r_score"),
+                         score(F.col("frequency")).alias("f_score"), score(F.col("monetary")).alias("m_score"))
 
 
 def revenue_concentration(users: DataFrame, orders: DataFrame, top: float = 0.10) -> DataFrame:

@@ -191,7 +191,7 @@ def monthly_segments_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_transitions_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.segment_transitions(monthly_segments_report(spark, root))
+    return segments.segment_transitions(loaded_orders(spark, root, columns=['order_id', 'user_id', 'order_date', 'order_value']))
 
 
 def rfm_scores_report(spark: SparkSession, root: str) -> DataFrame:
