@@ -136,7 +136,8 @@ def cohort_size_retention_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_revenue_ltv_report(spark: SparkSession, root: str) -> DataFrame:
-    return retention.cohort_revenue_ltv(loaded_users(spark, root, ['user_id', 'signup_date']), loaded_orders(spark, root))
+    return retention.cohort_revenue_ltv(loaded_users(spark, root, ['user_id', 'signup_date']),
+                                        loaded_orders(spark, root, columns=['order_id', 'user_id', 'order_date', 'order_value']))
 
 
 def time_to_first_order_report(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +168,8 @@ def user_abandonment_rate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_segmentation_report(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return segments.user_segmentation(loaded_users(spark, root), loaded_orders(spark, root), as_of)
+    return segments.user_segmentation(loaded_users(spark, root),
+                                      loaded_orders(spark, root, columns=['order_id', 'user_id', 'order_date', 'order_value']), as_of)
 
 
 def revenue_by_segment_report(spark: SparkSession, root: str) -> DataFrame:
@@ -179,15 +181,16 @@ def churned_users_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def power_users_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.power_users(loaded_users(spark, root, ['user_id', 'city', 'channel']), loaded_orders(spark, root))
+    return segments.power_users(loaded_users(spark, root, ['user_id', 'city', 'channel']),
+                                loaded_orders(spark, root, columns=['order_id', 'user_id', 'order_value']))
 
 
 def periodic_segments_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.periodic_segments(loaded_orders(spark, root), SEGMENT_START)
+    return segments.periodic_segments(loaded_orders(spark, root, columns=['order_id', 'user_id', 'order_date', 'order_value']), SEGMENT_START)
 
 
 def monthly_segments_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.monthly_segments(loaded_orders(spark, root))
+    return segments.monthly_segments(loaded_orders(spark, root, columns=['order_id', 'user_id', 'order_date', 'order_value']))
 
 
 def segment_transitions_report(spark: SparkSession, root: str) -> DataFrame:
@@ -195,38 +198,40 @@ def segment_transitions_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rfm_scores_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.rfm_scores(loaded_users(spark, root, ['user_id']), loaded_orders(spark, root), REPORT_DATE)
+    return segments.rfm_scores(loaded_users(spark, root, ['user_id']),
+                               loaded_orders(spark, root, columns=['order_id', 'user_id', 'order_date', 'order_value']), REPORT_DATE)
 
 
 def revenue_concentration_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.revenue_concentration(loaded_users(spark, root, ['user_id']), loaded_orders(spark, root))
+    return segments.revenue_concentration(loaded_users(spark, root, ['user_id']),
+                                          loaded_orders(spark, root, columns=['order_id', 'user_id', 'order_value']))
 
 
 # Orders and revenue
 
 
 def top_cities_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.top_cities(loaded_orders(spark, root))
+    return revenue.top_cities(loaded_orders(spark, root, columns=['order_id', 'city', 'order_value']))
 
 
 def orders_by_city_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.orders_by_city(loaded_orders(spark, root))
+    return revenue.orders_by_city(loaded_orders(spark, root, columns=['order_id', 'city', 'order_value']))
 
 
 def payment_method_share_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.payment_method_share(loaded_orders(spark, root))
+    return revenue.payment_method_share(loaded_orders(spark, root, columns=['order_id', 'payment_method']))
 
 
 def new_vs_repeat_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.new_vs_repeat(loaded_orders(spark, root))
+    return revenue.new_vs_repeat(loaded_orders(spark, root, columns=['order_id', 'is_first_order', 'order_value']))
 
 
 def monthly_revenue_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.monthly_revenue(loaded_orders(spark, root))
+    return revenue.monthly_revenue(loaded_orders(spark, root, columns=['order_id', 'order_date', 'order_value']))
 
 
 def revenue_trend_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.revenue_trend(loaded_orders(spark, root))
+    return revenue.revenue_trend(loaded_orders(spark, root, columns=['order_id', 'order_date', 'order_value']))
 
 
 def total_users_report(spark: SparkSession, root: str) -> DataFrame:
@@ -248,11 +253,11 @@ def conversion_by_device_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeat_order_rate_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.repeat_order_rate(loaded_orders(spark, root))
+    return revenue.repeat_order_rate(loaded_orders(spark, root, columns=['order_id', 'is_first_order']))
 
 
 def repeat_buyer_rate_report(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.repeat_buyer_rate(loaded_orders(spark, root))
+    return revenue.repeat_buyer_rate(loaded_orders(spark, root, columns=['order_id', 'user_id']))
 
 
 def executive_summary_report(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +298,7 @@ def orders_from_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_first_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    return derive.flag_first_orders(loaded_orders(spark, root))
+    return derive.flag_first_orders(loaded_orders(spark, root, columns=['order_id', 'user_id', 'order_timestamp']))
 
 
 def sessions_by_inactivity_gap_job(spark: SparkSession, root: str) -> DataFrame:
@@ -331,7 +336,7 @@ def approx_funnel_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_order_value_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_order_value_quantiles(loaded_orders(spark, root))
+    return approx.approx_order_value_quantiles(loaded_orders(spark, root, columns=['order_id', 'order_value']))
 
 
 def approx_top_restaurants_report(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plateflow.operators.loading import (
     clean_cart_values,
@@ -28,12 +29,15 @@ from plateflow.schemas import SEGMENT_EXPORT_COLUMNS, TABLES, USER_SEGMENTS
 from plateflow.session import fresh_dir
 from plateflow.sources.catalog import Warehouse
 from plateflow.sources.files import read_csv, write_csv
-from plateflow.sources.jdbc import DERBY_DRIVER, read_jdbc, write_jdbc
+from plateflow.sources.jdbc import DERBY_DRIVER, count_rows, write_jdbc
 from plateflow.sources.parquet import FILE_ORDER, read_table
 from plateflow.plans.tables import RAW_EVENTS, RAW_ORDERS, RAW_SESSIONS, RAW_USERS, loaded_orders
 
 SEGMENT_START = "2024-01-01"
 
+# Columns that exports deliver as text and the loads parse.
+RAW_TEXT = {"cart_value", "is_first_order"}
+
 # Rows per JDBC insert batch; events use smaller batches.
 BATCH_SIZES = {"users": 500, "sessions": 500, "events": 200, "orders": 500, "user_segments": 500}
 
@@ -60,7 +64,9 @@ def load_sessions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def load_events(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    warehouse.append_new("events", first_per_key(normalize_events(raw), "event_id"))
+    """Append new events. Ids grow with arrival, so only stored ids within the batch's span are read."""
+    span = tuple(raw.agg(F.min("event_id"), F.max("event_id")).first())
+    warehouse.append_new("events", first_per_key(normalize_events(raw), "event_id"), span)
     return warehouse.table("events")
 
 
@@ -82,6 +88,17 @@ def load_user_segments(warehouse: Warehouse, orders: DataFrame, export_dir: str,
     return warehouse.table("user_segments")
 
 
+def load_csv(warehouse: Warehouse, table: str, path: str) -> DataFrame:
+    """Load a headed CSV export, a file or a folder of them, under the same rules as the Parquet exports."""
+    spark, (schema, _) = warehouse.spark, TABLES[table]
+    if table == "user_segments":
+        warehouse.append(table, read_csv(spark, path, schema))
+        return warehouse.table(table)
+    exported = T.StructType([T.StructField(f.name, T.StringType()) if f.name in RAW_TEXT else f for f in schema])
+    load = {"users": load_users, "sessions": load_sessions, "events": load_events, "orders": load_orders}[table]
+    return load(warehouse, read_csv(spark, path, exported, file_order=table == "users"))
+
+
 def load_all(warehouse: Warehouse, root: str) -> Warehouse:
     """Load the four raw exports and the derived segment rows into ``warehouse``."""
     spark = warehouse.spark
@@ -142,8 +159,8 @@ def export_tables_jdbc(warehouse: Warehouse, url: str, driver: str | None = None
     for name, (_, key) in TABLES.items():
         write_jdbc(warehouse.table(name), url, name, key=key, batch_size=BATCH_SIZES[name],
                    driver=driver)
-    counts = [read_jdbc(warehouse.spark, url, name, driver).agg(F.count("*").alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name in TABLES]
+    counts = [count_rows(warehouse.spark, url, name, driver).select(F.lit(name).alias("table_name"), "row_count")
+              for name in TABLES]
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)

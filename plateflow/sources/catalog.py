@@ -55,15 +55,23 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def table(self, table: str) -> DataFrame:
+        """The rows stored now, those that other sessions and streams appended since the last look included."""
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
-    def append_new(self, table: str, rows: DataFrame) -> None:
-        """Append ``rows`` (already one per key) whose key is not stored yet; NULL keys are rejected."""
+    def append_new(self, table: str, rows: DataFrame, span: tuple | None = None) -> None:
+        """Append ``rows`` (already one per key) whose key is not stored yet; NULL keys are rejected.
+
+        ``span``, the smallest and largest key in ``rows``, limits which stored keys are read. It pays
+        where keys grow with time, as stored files outside the span are then skipped.
+        """
         schema, key = TABLES[table]
         if key is None:
             raise ValueError(f"{table} has no key; use append()")
-        fresh = (rows.filter(F.col(key).isNotNull())
-                 .join(self.table(table).select(key), key, "left_anti"))
+        stored = self.table(table).select(key)
+        if span is not None:
+            stored = stored.filter(F.col(key).between(*span))
+        fresh = rows.filter(F.col(key).isNotNull()).join(stored, key, "left_anti")
         fresh.select(*schema.names).write.insertInto(self.name(table))
 
     def append(self, table: str, rows: DataFrame) -> None:

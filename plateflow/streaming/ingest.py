@@ -1,25 +1,25 @@
-"""Continuous ingest of the event stream and the order feed into typed tables, exactly once.
+"""Continuous ingest of the event stream and the order feed into the stored tables, exactly once.
 
-Files landing in a source folder are read as a stream in arrival order. Rows get the batch loads'
-row rules, and a streaming ``dropDuplicates`` on the key keeps every key ever seen in the state
-store, so a repeated delivery is stored once however far apart its copies arrive. No watermark is
-set: nothing is dropped for lateness. The Parquet file sink commits each micro-batch atomically
-through its metadata log, and the checkpoint records source offsets and dedup state. A query
-stopped at any point and restarted from the same checkpoint neither loses nor repeats a row.
-
-Dedup state grows with the number of distinct keys. At scale, use the RocksDB state store, which
-keeps state on local disk with changelog checkpoints; it is set here unless the session chose one.
+Files landing in a source folder are read as a stream in arrival order. Each micro-batch goes through
+the same load as a batch file: the same row rules, and only keys that the table does not hold yet are
+appended. A repeated delivery is therefore stored once however far apart its copies arrive, and so is
+a row that an earlier batch load stored. Nothing is dropped for lateness. The checkpoint records which
+files are done; a batch that was cut off and runs again adds only what is still missing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plateflow.operators.loading import normalize_events, normalize_orders
+from plateflow.operators.loading import normalize_orders
+from plateflow.plans.loads import load_events, load_orders, new_warehouse
 from plateflow.plans.tables import RAW_EVENTS, RAW_ORDERS
-from plateflow.schemas import EVENTS, ORDERS
+from plateflow.schemas import ORDERS
 from plateflow.session import fresh_dir
+from plateflow.sources.catalog import Warehouse
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,50 +43,44 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(path)
 
 
-def typed_events(stream: DataFrame) -> DataFrame:
-    """Event rows under the load rules, one per event id across the whole stream."""
-    return normalize_events(stream).dropDuplicates(["event_id"]).select(*EVENTS.names)
-
-
 def typed_orders(stream: DataFrame) -> DataFrame:
     """Order rows under the load rules, one per order id across the whole stream."""
     return (normalize_orders(stream).filter("order_id IS NOT NULL")
             .dropDuplicates(["order_id"]).select(*ORDERS.names))
 
 
-def start_append(rows: DataFrame, target: str, checkpoint: str, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table with exactly-once commits."""
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", target).option("checkpointLocation", checkpoint))
-    writer = (writer.trigger(processingTime=processing_time) if processing_time
-              else writer.trigger(availableNow=available_now))
-    return writer.start()
+def ingest(warehouse: Warehouse, load: Callable[[Warehouse, DataFrame], DataFrame], stream: DataFrame,
+           checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Run ``load`` on every micro-batch: of the files there now, or from now on every ``processing_time``."""
+
+    def append(batch: DataFrame, _: int) -> None:
+        load(Warehouse(batch.sparkSession, warehouse.database, warehouse.location), batch)
+
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def ingest_events(spark: SparkSession, folder: str, target: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
-    use_rocksdb_state(spark)
-    stream = read_stream(spark, folder, RAW_EVENTS, max_files_per_trigger)
-    return start_append(typed_events(stream), target, checkpoint, **trigger)
+def ingest_events(warehouse: Warehouse, folder: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                  processing_time: str | None = None) -> StreamingQuery:
+    stream = read_stream(warehouse.spark, folder, RAW_EVENTS, max_files_per_trigger)
+    return ingest(warehouse, load_events, stream, checkpoint, processing_time)
 
 
-def ingest_orders(spark: SparkSession, folder: str, target: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
-    use_rocksdb_state(spark)
-    stream = read_stream(spark, folder, RAW_ORDERS, max_files_per_trigger)
-    return start_append(typed_orders(stream), target, checkpoint, **trigger)
+def ingest_orders(warehouse: Warehouse, folder: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                  processing_time: str | None = None) -> StreamingQuery:
+    stream = read_stream(warehouse.spark, folder, RAW_ORDERS, max_files_per_trigger)
+    return ingest(warehouse, load_orders, stream, checkpoint, processing_time)
 
 
 def stream_events_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest every event file available now into a new table and return the table."""
-    target, checkpoint = fresh_dir(spark, "events-stream"), fresh_dir(spark, "events-stream-ckpt")
-    ingest_events(spark, root, target, checkpoint).awaitTermination()
-    return spark.read.parquet(target)
+    """Ingest every event file available now into a new database and return its events table."""
+    warehouse = new_warehouse(spark, "event_stream")
+    ingest_events(warehouse, root, fresh_dir(spark, "events-stream-ckpt")).awaitTermination()
+    return warehouse.table("events")
 
 
 def stream_orders_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest every order file available now into a new table and return the table."""
-    target, checkpoint = fresh_dir(spark, "orders-stream"), fresh_dir(spark, "orders-stream-ckpt")
-    ingest_orders(spark, root, target, checkpoint).awaitTermination()
-    return spark.read.parquet(target)
+    """Ingest every order file available now into a new database and return its orders table."""
+    warehouse = new_warehouse(spark, "order_stream")
+    ingest_orders(warehouse, root, fresh_dir(spark, "orders-stream-ckpt")).awaitTermination()
+    return warehouse.table("orders")

@@ -12,7 +12,7 @@ import pytest
 from plateflow.plans import expected_sql as sql
 from plateflow.plans import loads
 from plateflow.plans.tables import RAW_EVENTS, RAW_USERS
-from plateflow.schemas import USER_SEGMENTS
+from plateflow.schemas import USER_SEGMENTS, USERS
 from plateflow.sources.files import read_csv, write_csv
 from plateflow.sources.parquet import read_table
 from plateflow.streaming import ingest, live
@@ -132,20 +132,47 @@ def test_event_ingest_survives_stop_and_restart(spark, data_dir):
     slices[3] = pa.concat_tables([slices[3], slices[0].slice(0, 50)])
     for i, part in enumerate(slices):
         pq.write_table(part, f"{landing}/app_events_{i}.parquet")
-    outputs = tempfile.mkdtemp()
-    target, checkpoint = f"{outputs}/out", f"{outputs}/ckpt"
+    warehouse, checkpoint = loads.new_warehouse(spark, "restart"), f"{tempfile.mkdtemp()}/ckpt"
 
-    first = ingest.ingest_events(spark, landing, target, checkpoint, max_files_per_trigger=1,
+    first = ingest.ingest_events(warehouse, landing, checkpoint, max_files_per_trigger=1,
                                  processing_time="1 second")
     deadline = time.time() + 60
     while time.time() < deadline and not any(p["numInputRows"] > 0 for p in first.recentProgress):
         time.sleep(0.2)
     first.stop()
-    partial = spark.read.parquet(target).count()
+    partial = warehouse.table("events").count()
     assert 0 < partial < n
 
-    ingest.ingest_events(spark, landing, target, checkpoint, max_files_per_trigger=1).awaitTermination()
-    assert_same_rows(spark.read.parquet(target), source, sql.LOAD_EVENTS_SQL)
+    ingest.ingest_events(warehouse, landing, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(warehouse.table("events"), source, sql.LOAD_EVENTS_SQL)
+
+
+def test_streaming_stored_events_adds_none(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    warehouse = loads.new_warehouse(spark, "stored")
+    loads.load_events(warehouse, read_table(spark, root, RAW_EVENTS))
+    ingest.ingest_events(warehouse, root, f"{tempfile.mkdtemp()}/ckpt").awaitTermination()
+    assert_same_rows(warehouse.table("events"), root, sql.LOAD_EVENTS_SQL)
+
+
+def test_csv_exports_load_like_parquet_exports(spark, data_dir):
+    root, folder = f"{data_dir}/sf0.001", tempfile.mkdtemp()
+    warehouse = loads.new_warehouse(spark, "csv")
+    for table, raw, statement in [("users", RAW_USERS, sql.LOAD_USERS_SQL), ("events", RAW_EVENTS, sql.LOAD_EVENTS_SQL)]:
+        rows = read_table(spark, root, raw).toPandas()
+        rows[rows.columns[::-1]].to_csv(f"{folder}/{table}.csv", index=False)  # columns in another order
+        for _ in range(2):
+            loads.load_csv(warehouse, table, f"{folder}/{table}.csv")
+        assert_same_rows(warehouse.table(table), root, statement)
+
+
+def test_csv_files_with_different_headers_are_refused(spark):
+    folder = tempfile.mkdtemp()
+    for name, text in [("a", "user_id,city\nu1,x\n"), ("b", "city,user_id\ny,u2\n")]:
+        with open(f"{folder}/{name}.csv", "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, folder, USERS).collect()
 
 
 def test_metric_views_answer_sql(spark, data_dir):
