@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from plateflow.operators import abandonment, activity, derive, models, visits
+from plateflow.operators import abandonment, activity, derive, models, quality, retention, revenue, segments, visits
 
 EVENTS = "event_id long, user_id string, session_id string, event_type string, event_timestamp timestamp_ntz, restaurant_id string, cart_value double"
 ORDERS = "order_id string, user_id string, order_timestamp timestamp_ntz, order_date date, order_value decimal(18,2)"
@@ -89,3 +90,90 @@ def test_models_without_buyers_or_history(spark):
     assert rows(models.churn_propensity(users, events, none)) == []
     late = spark.createDataFrame([("o", "u", at(1), dt.date(2024, 4, 20), 5)], "order_id string, user_id string, order_timestamp timestamp_ntz, order_date date, order_value int")
     assert rows(models.churn_propensity(users, events, late)) == [("u", 0.5)]
+
+
+def day(month: int, number: int = 1) -> dt.date:
+    return dt.date(2024, month, number)
+
+
+def order_rows(spark, *orders):
+    """Orders from (user, date, value), numbered o0, o1 and so on."""
+    return spark.createDataFrame([(f"o{i}", user, date, None if value is None else Decimal(value)) for i, (user, date, value) in enumerate(orders)],
+                                 "order_id string, user_id string, order_date date, order_value decimal(18,2)")
+
+
+def test_segments_change_through_months_without_orders(spark):
+    orders = order_rows(spark, *[("a", day(1), "1")] * 4, ("a", day(3), "1"), ("b", day(1), "1"), ("b", day(2), "1"), (None, day(6), "1"))
+    assert rows(segments.segment_transitions(orders)) == [
+        (day(1), "casual", "casual", 1), (day(1), "regular", "none", 1), (day(2), "casual", "none", 1), (day(2), "none", "casual", 1)]
+    assert rows(segments.segment_transitions(orders.limit(0))) == []
+
+
+def test_days_to_the_first_order(spark):
+    users = spark.createDataFrame([("a", "ads", day(1)), ("b", "ads", day(1, 10)), ("c", None, day(1, 5)), ("d", "ads", None), ("e", "mail", day(1))],
+                                  "user_id string, channel string, signup_date date")
+    orders = order_rows(spark, ("a", day(2), "1"), ("a", day(1, 8), "1"), ("b", day(1, 9), "1"), ("c", day(1, 13), "1"), ("d", day(1), "1"), ("ghost", day(1), "1"))
+    assert rows(retention.time_to_first_order(users, orders)) == [(None, 1, 8.0, 8, 8, 0), ("ads", 2, 3.0, -1, 7, 1)]
+
+
+def test_cohort_value_fills_months_without_orders(spark):
+    users = spark.createDataFrame([("a", day(1)), ("b", day(1, 31)), ("c", day(1)), ("d", day(2)), ("e", None)], "user_id string, signup_date date")
+    orders = order_rows(spark, ("a", day(1), "10"), ("b", day(3), "0.05"), ("a", dt.date(2023, 12, 31), "99"), ("e", day(1), "9"), ("ghost", day(1), "9"))
+    assert rows(retention.cohort_revenue_ltv(users, orders)) == [
+        ("2024-01", 0, 3, Decimal("10.00"), Decimal("10.00"), Decimal("3.33")), ("2024-01", 1, 3, Decimal("0.00"), Decimal("10.00"), Decimal("3.33")),
+        ("2024-01", 2, 3, Decimal("0.05"), Decimal("10.05"), Decimal("3.35"))]
+
+
+def test_top_tenth_includes_ties(spark):
+    # Of 11 users the second highest spend is the bar; two users share it.
+    users = spark.createDataFrame([(f"u{i}",) for i in range(11)], "user_id string")
+    orders = order_rows(spark, ("u0", day(1), "50"), ("u1", day(1), "30"), ("u2", day(1), "30"), ("u3", day(1), "10"), ("u4", day(1), None), ("ghost", day(1), "1000"))
+    assert rows(segments.revenue_concentration(users, orders)) == [(11, 3, Decimal("110.00"), Decimal("120.00"), 91.67)]
+
+
+def test_power_users_rank_ties_by_id_and_unknown_spend_last(spark):
+    users = spark.createDataFrame([("a", None, "ads"), ("b", "x", None), ("c", "x", "ads"), ("d", "x", "ads")], "user_id string, city string, channel string")
+    orders = order_rows(spark, *[("b", day(1), "5"), ("a", day(1), "5"), ("c", day(1), None), ("ghost", day(1), "50")] * 2, ("d", day(1), "100"))
+    assert rows(segments.power_users(users, orders, min_orders=2)) == [
+        ("a", None, "ads", 2, Decimal("10.00")), ("b", "x", None, 2, Decimal("10.00")), ("c", "x", "ads", 2, None)]
+
+
+def test_scores_of_few_buyers_with_ties_and_a_missing_date(spark):
+    # Places 1, 2 and 3 of three buyers score 2, 4 and 5; the buyer without a date counts as the most recent.
+    users = spark.createDataFrame([("a",), ("b",), ("c",), ("idle",)], "user_id string")
+    orders = order_rows(spark, ("a", day(1), "10"), ("b", day(1), "10"), ("c", None, "1"), ("ghost", day(1), "1"))
+    scores = segments.rfm_scores(users, orders, day(1, 31)).orderBy("user_id")
+    assert rows(scores.select("user_id", "recency_days", "r_score", "f_score", "m_score")) == [("a", 30, 2, 2, 4), ("b", 30, 4, 4, 5), ("c", None, 5, 5, 2)]
+    assert rows(segments.rfm_scores(users, orders.limit(0), day(1))) == []
+
+
+def test_subtotals_keep_missing_values_apart(spark):
+    users = spark.createDataFrame([("a", "x", "ads"), ("b", None, "ads"), ("c", "x", None)], "user_id string, city string, channel string")
+    got = rows(revenue.users_by_city_channel(users))
+    assert len(got) == 8 and set(got) == {
+        ("city_channel", "x", "ads", 1), ("city_channel", None, "ads", 1), ("city_channel", "x", None, 1), ("city", "x", None, 2),
+        ("city", None, None, 1), ("channel", None, "ads", 2), ("channel", None, None, 1), ("all", None, None, 3)}
+
+
+def test_references_to_missing_rows(spark):
+    link = "user_id string, session_id string"
+    users, sessions = spark.createDataFrame([("a",)], "user_id string"), spark.createDataFrame([("a", "s1"), ("ghost", "s2")], link)
+    events = spark.createDataFrame([("a", "s1"), ("ghost", "s9"), ("ghost", None), (None, "s9")], link)
+    orders = spark.createDataFrame([("a", "s1"), ("b", "s2")], link)
+    assert set(rows(quality.orphan_rows_report(users, sessions, events, orders))) == {
+        ("events", "user_id", 2, 1), ("events", "session_id", 2, 1), ("sessions", "user_id", 1, 1), ("orders", "user_id", 1, 1), ("orders", "session_id", 0, 0)}
+
+
+def test_orders_and_completions_that_disagree(spark):
+    events = spark.createDataFrame([("s1", "order_completed"), ("s2", "order_completed"), ("s3", "order_completed"), ("s4", "search"), (None, "order_completed")],
+                                   "session_id string, event_type string")
+    orders = spark.createDataFrame([("o1", "s1"), ("o3", "s3"), ("o2", "s3"), ("o4", "s4"), ("o5", None)], "order_id string, session_id string")
+    assert rows(quality.order_event_reconciliation(events, orders)) == [
+        ("s2", "completion_without_order", None), ("s3", "several_orders", "o2"), ("s4", "order_without_completion", "o4")]
+
+
+def test_channel_retention_drops_unknown_users(spark):
+    events = spark.createDataFrame([(i, user, "s", "x", when, None, None) for i, (user, when) in enumerate(
+        [("a", at(1)), ("a", at(8)), ("a", at(9)), ("c", at(2)), ("b", at(3)), ("ghost", at(1)), (None, at(1)), ("c", None)])], EVENTS)
+    users = spark.createDataFrame([("a", "ads"), ("b", None), ("c", "ads")], "user_id string, channel string")
+    assert rows(retention.retention_by_channel(events, users)) == [(None, 0, 1, 100.0), ("ads", 0, 2, 100.0), ("ads", 1, 1, 50.0)]

@@ -33,6 +33,12 @@ def test_funnel_reads_two_columns_with_pushed_filters(spark, data_dir):
     assert "IsNotNull(user_id)" in plan
 
 
+@pytest.mark.parametrize("report", [jobs.step_transition_times_report, jobs.approx_rolling_active_users_report,
+                                    jobs.approx_top_restaurants_report])
+def test_events_are_scanned_once(spark, data_dir, report):
+    assert plan_text(report(spark, f"{data_dir}/sf0.001")).count("FileScan parquet") == 1
+
+
 def test_weekly_retention_scans_events_once(spark, data_dir):
     plan = plan_text(jobs.weekly_retention_report(spark, f"{data_dir}/sf0.001"))
     assert plan.count("FileScan parquet") == 1
