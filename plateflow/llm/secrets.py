@@ -105,7 +105,7 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
         start, end = m.span()
         while start < end and text[start] in " \t\"'":
             start += 1
-        if end - start >= 12 or end - start >= 6 and text[:start][-3:].rstrip(" \t\"'").endswith(("=", ":")):
+        if end - start >= 12 or end - start >= 6 and text[max(0, start - 3):start].rstrip(" \t\"'").endswith(("=", ":")):
             yield start, end
 
 
