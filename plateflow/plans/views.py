@@ -15,15 +15,18 @@ VIEW_NAMES = ("vw_funnel_analysis", "vw_dau_wau_mau", "vw_retention_analysis", "
 
 
 def register_metric_views(spark: SparkSession, users: DataFrame, events: DataFrame,
-                          orders: DataFrame, as_of: dt.date | None = None) -> list[str]:
+                          orders: DataFrame, as_of: dt.date | None = None,
+                          with_tables: bool = False) -> list[str]:
     """Register the funnel, active-user, retention, cohort, segmentation and abandonment views.
 
-    Views are lazy: each query against one runs its plan over the tables given here. Also exposes
-    the tables themselves as ``users``, ``events`` and ``orders``.
+    Views are lazy: each query against one runs its plan over the tables given here. ``with_tables``
+    also exposes the tables themselves as ``users``, ``events`` and ``orders``, replacing temporary
+    views of those names.
     """
-    users.createOrReplaceTempView("users")
-    events.createOrReplaceTempView("events")
-    orders.createOrReplaceTempView("orders")
+    if with_tables:
+        users.createOrReplaceTempView("users")
+        events.createOrReplaceTempView("events")
+        orders.createOrReplaceTempView("orders")
     views = {
         "vw_funnel_analysis": funnel.funnel(events),
         "vw_dau_wau_mau": activity.active_users(events),

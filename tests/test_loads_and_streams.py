@@ -177,12 +177,13 @@ def test_csv_files_with_different_headers_are_refused(spark):
 
 def test_metric_views_answer_sql(spark, data_dir):
     from plateflow.plans import views
+    from plateflow.plans.tables import loaded_users
     root = f"{data_dir}/sf0.01"
     counts = {r.view_name: r.row_count for r in views.register_metric_views_job(spark, root).collect()}
     assert set(counts) == set(views.VIEW_NAMES)
     assert_same_rows(spark.sql("SELECT * FROM vw_funnel_analysis"), root, sql.FUNNEL_SQL)
     assert_same_rows(spark.sql("SELECT * FROM vw_cart_abandonment"), root, sql.CART_ABANDONMENT_SQL)
-    assert counts["vw_user_segmentation"] == spark.table("users").count()
+    assert counts["vw_user_segmentation"] == loaded_users(spark, root).count()
 
 
 def test_dashboard_refresh_writes_every_dataset(spark, data_dir):
