@@ -20,9 +20,14 @@ from pyspark.sql import DataFrame
 from plateflow.llm.batches import slices
 from plateflow.llm.trees import grow_forest, tree_scores
 
+# Assigned values in double, single or no quotes, then plain runs. An unquoted value goes on over a sign that could also
+# end it, unless white space, a quote, a tag or another name follows.
 CANDIDATE = re.compile(
-    r"(?<![A-Za-z0-9_+/-])[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+={0,2}"
-    r"|(?<=[:=])[ \t]*[\"']?(?=[^\s\"']{6})[^\s\"',;]+")
+    r"(?<=[:=])(?!(?<=:)//)[ \t]*+(?![A-Za-z][\w+.-]*+://|[\[({]++[\"']?[A-Za-z_][\w.-]*+[\"']?[:=])"
+    r"(?:\"([^\s\"]{6,}+)|'([^\s']{6,}+)"
+    r"|(?![\"'])([^\s\"',;&<]*+(?:(?:[,;&<]|[\"'](?=\w))(?![\s\"']|\Z|/?[A-Za-z_][\w.-]*+[=:>])[^\s\"',;&<]*+)*+))"
+    r"|(?<![A-Za-z0-9_+/-])[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+={0,2}")
+BRACKETS = ("()", "[]", "{}", "<>")
 REDACTED = "<secret>"
 
 SECRET_NAMES = "password passwd pwd secret token apikey api_key api-key access_key accesskey private_key auth authorization bearer credential credentials passphrase client_secret key".split()
@@ -83,6 +88,7 @@ def labelled_findings(each: int = 60, seed: int = 3) -> tuple[list[tuple[str, st
         rows += [((draw.choice(["ghp_", "xoxb-", "sk_live_", "glpat-", "AIza"]) + run(mixed, 36), draw.choice([plain(), assigned(SECRET_NAMES)]), path()), 1) for _ in range(2)]
         rows += [((run("0123456789" * 3 + "abcdef", n), assigned(SECRET_NAMES), path()), 1) for n in (12, 18, 24, 40)]
         rows += [((run(mixed + "!$%&*", draw.randint(8, 14)), assigned(SECRET_NAMES[:5]), path()), 1) for _ in range(2)]
+        rows += [((words(1, "").capitalize() + run("0123456789", draw.randint(2, 4)) + run("!$%&*#", 1) + run(mixed, draw.randint(0, 2)), assigned(SECRET_NAMES[:5]), path()), 1) for _ in range(2)]
         for value in (run("0123456789", 16), run("0123456789", 10), f"{run('123456789', 1)}.{run('0123456789', 3)}", words(2, "_") + run("0123456789", 2),
                       words(1, "") + run("0123456789", 4), "-".join(run(hexa, n) for n in (8, 4, 4, 4, 12)), words(3, "/") + "2024/" + words(1, ""),
                       "2024-0" + run("123456789", 1) + "-1" + run("0123456789", 1), "v" + run("0123456789", 2) + "-" + words(2, "-")):
@@ -100,12 +106,15 @@ def secret_forest() -> tuple[np.ndarray, ...]:
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Where candidates start and end. Runs under 12 characters count only as assigned values."""
+    """Where candidates start and end: assigned values from 6 characters on, other runs from 12.
+
+    A full stop or a bracket opened before an unquoted value does not belong to it."""
     for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        while start < end and text[start] in " \t\"'":
-            start += 1
-        if end - start >= 12 or end - start >= 6 and text[max(0, start - 3):start].rstrip(" \t\"'").endswith(("=", ":")):
+        start, end = m.span(m.lastindex or 0)
+        if m.lastindex == 3:
+            value = m[3]
+            end = start + len(value.rstrip("." + "".join(closing for opening, closing in BRACKETS if opening not in value)))
+        if end - start >= (6 if m.lastindex else 12):
             yield start, end
 
 
