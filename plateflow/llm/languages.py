@@ -1,8 +1,9 @@
 """Languages of a text, as a mixture.
 
-Every word of a text is taken to come from one language. Expectation-maximisation estimates the share of
-each language from the likelihoods of the words' letter triples; of the sets made of the one, two or three
-largest shares, the one with the best likelihood less a penalty per language is kept.
+Every word of a text is taken to come from one language, or from none that was learned: for the latter, all
+letter triples have the same chance, set well below that of documents left out of their language's counts.
+Expectation-maximisation estimates the shares from the likelihoods of the words' triples; of the sets made of
+the one, two or three largest languages, the one with the best likelihood less a penalty per language is kept.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ CELLS = 1 << 16
 # At most about this many documents of each language are used to fit, chosen by a hash of their key.
 SAMPLE = 3000
 ROUNDS, MOST, PENALTY = 8, 3, 4.0
+# What a cell counts that was not seen in a language.
+UNSEEN = 0.05
 
 # Bytes that separate words: everything in ASCII but letters.
 LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -56,18 +59,22 @@ def has_letter(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Logarithms of the chance of each cell, a row per language."""
+    """Logarithms of the chance of each cell, a row per language, and of any cell in words of no learned language."""
 
     languages: list[str]
     chances: np.ndarray
+    unknown: float = -np.inf
 
-    def mixtures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The share of each language in each text (a row of zeros without a word), and whether it is in the chosen set."""
+    def mixtures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The share of each language among the words of known languages (a row of zeros without a word), whether it is in
+        the chosen set, and the share of all words that are of known languages."""
         cells, words, text_of = triples(texts)
         n, size = len(texts), len(self.languages)
         if not len(words) or not size:
-            return np.zeros((n, size)), np.zeros((n, size), bool)
-        fit = np.column_stack([np.add.reduceat(row[cells], words) for row in self.chances])
+            return np.zeros((n, size)), np.zeros((n, size), bool), np.zeros(n)
+        # The last column is for words of no learned language; it belongs to every set.
+        fit = np.column_stack([*(np.add.reduceat(row[cells], words) for row in self.chances),
+                               self.unknown * np.diff(np.append(words, len(cells)))])
         top = fit.max(1, keepdims=True)
         fit = np.exp(np.maximum(fit - top, -12))
         firsts = np.flatnonzero(np.append(True, text_of[1:] != text_of[:-1]))
@@ -82,20 +89,39 @@ class LanguageModel:
                 shares = np.add.reduceat(part, firsts) / lengths[:, None]
             return shares
 
-        shares = settle(np.ones((len(full), size)), ROUNDS)
-        rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-        best, chosen = np.full(len(full), -np.inf), np.zeros(shares.shape, bool)
+        shares = settle(np.ones((len(full), size + 1)), ROUNDS)
+        rank = np.argsort(np.argsort(-shares[:, :-1], axis=1, kind="stable"), axis=1)
+        best, chosen = np.full(len(full), -np.inf), np.zeros(rank.shape, bool)
         for k in range(1, min(MOST, size) + 1):
-            some = np.where(rank < k, shares + 1e-9, 0)
+            some = np.where(np.column_stack([rank < k, np.ones(len(full), bool)]), shares + 1e-9, 0)
             some /= some.sum(1, keepdims=True)
             likely = np.add.reduceat(np.log((fit * np.repeat(some, lengths, axis=0)).sum(1)), firsts)
             likely -= PENALTY * k * np.log1p(lengths)
             chosen[likely > best] = (rank < k)[likely > best]
             best = np.maximum(best, likely)
-        result, sets = np.zeros((n, size)), np.zeros((n, size), bool)
-        kept = np.where(chosen, shares + 1e-9, 0)
-        result[full], sets[full] = kept / kept.sum(1, keepdims=True), chosen
-        return result, sets
+        result, sets, known = np.zeros((n, size)), np.zeros((n, size), bool), np.zeros(n)
+        kept = np.where(chosen, shares[:, :-1] + 1e-9, 0)
+        result[full], sets[full], known[full] = kept / kept.sum(1, keepdims=True), chosen, 1 - shares[:, -1]
+        return result, sets, known
+
+
+def left_out_fit(texts: pa.Array, named: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Mean logarithm of the chance of each text's triples, with the text left out of the counts of its own language.
+
+    ``named`` has the row of ``total`` that each text was counted in. Texts without a word are left out."""
+    cells, words, text_of = triples(texts)
+    if not len(words):
+        return np.zeros(0)
+    of = np.repeat(text_of, np.diff(np.append(words, len(cells))))
+    sizes = np.bincount(of, minlength=len(texts))
+    _, back, own = np.unique(of * CELLS + cells, return_inverse=True, return_counts=True)
+    sums = total.sum(1)
+    fits = []
+    for i, row in enumerate(total):
+        mine = named[of] == i
+        count = np.maximum(row[cells] - np.where(mine, own[back], 0), UNSEEN)
+        fits.append(np.add.reduceat(np.log(count / (sums[i] - np.where(mine, sizes[of], 0))), words))
+    return (np.bincount(text_of, np.max(fits, axis=0), len(texts)) / np.maximum(sizes, 1))[sizes > 0]
 
 
 def fit_languages(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", language: str = "lang",
@@ -124,23 +150,32 @@ def fit_languages(docs: DataFrame, learn: Column, key: str = "doc_id", text: str
         yield pa.RecordBatch.from_arrays([pa.array(which), pa.array(cell), pa.array(total[which, cell])], ["which", "cell", "n"])
 
     found = (known.mapInArrow(count, "which long, cell long, n long").groupBy("which", "cell").agg(F.sum("n").alias("n")).toPandas())
-    total = np.full((len(languages), CELLS), 0.05)
+    total = np.full((len(languages), CELLS), UNSEEN)
     total[found["which"], found["cell"]] += found["n"]
-    return LanguageModel(languages, np.log(total / total.sum(1, keepdims=True)).astype(np.float32))
+
+    def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            named = np.array([languages.index(x) for x in batch.column(language).to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(left_out_fit(batch.column(text), named, total))], ["fit"])
+
+    # Three times as far below the middle as the poorest of a hundred documents, and not so near that single words fall below it.
+    poor, middle = known.mapInArrow(left_out, "fit double").agg(F.percentile("fit", F.lit(0.01)), F.percentile("fit", F.lit(0.5))).first()
+    unknown = -np.inf if poor is None else middle - max(3 * (middle - poor), 1.0)
+    return LanguageModel(languages, np.log(total / total.sum(1, keepdims=True)).astype(np.float32), unknown)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The languages of every whole text.
 
-    Returns per row: the key column, ``lang_pred`` (the main language; ``und`` for a null text or one without
-    a letter), ``score`` (its share, 0 to 1) and ``languages`` (array of language and share, largest first).
+    Returns per row: the key column, ``lang_pred`` (the main language; ``und`` for a null text, one without a
+    letter, or one with most words in no learned language), ``score`` (its share of the words in known languages, 0 to 1) and ``languages`` (array of language and share, largest first).
     Repeated rows and null keys are kept; an empty table gives no rows. Other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = pa.list_(pa.struct([("language", pa.string()), ("share", pa.float64())]))
         for batch in slices(batches, text):
-            shares, sets = model.mixtures(batch.column(text))
-            known = has_letter(batch.column(text)) & sets.any(1)
+            shares, sets, covered = model.mixtures(batch.column(text))
+            known = has_letter(batch.column(text)) & sets.any(1) & (covered >= 0.5)
             main = [model.languages[i] if ok else UNKNOWN for i, ok in zip(shares.argmax(1) if sets.size else known, known)]
             mixed = [[{"language": model.languages[i], "share": float(row[i])} for i in np.argsort(-row, kind="stable") if some[i]] if ok else []
                      for row, some, ok in zip(shares, sets, known)]
@@ -154,10 +189,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
 
 def keep_known(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have letters and a main language with at least ``least`` of the words."""
+    """The rows of ``docs``, with all their columns, that have letters and at least ``least`` of the words in known languages."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            shares, _ = model.mixtures(batch.column(text))
-            yield batch.filter(pa.array(has_letter(batch.column(text)) & (shares.max(1, initial=0) >= least)))
+            _, _, covered = model.mixtures(batch.column(text))
+            yield batch.filter(pa.array(has_letter(batch.column(text)) & (covered >= least)))
 
     return docs.mapInArrow(run, docs.schema)
