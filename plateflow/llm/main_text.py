@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,6 +64,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     blocks, parts, links, at, in_link = [], [], [], 0, 0
     # Open elements as (name, in a side part, in an article).
     stack = [("", False, False)]
+    # Where in the stack the open elements of each name are.
+    places = defaultdict(list)
 
     def add(text: str) -> None:
         if text:
@@ -96,15 +99,17 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             continue
         elif ends:
             # Only what opened inside the nearest such element closes with it; a stray end tag closes nothing.
-            for i in range(len(stack) - 1, max(len(stack) - 64, 0), -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+            if places[name]:
+                first = places[name][-1]
+                for inner, _, _ in stack[first:]:
+                    places[inner].pop()
+                del stack[first:]
         elif name in BLOCK_TAGS and name not in ("p", "li", "td", "tr", "th", "dd", "dt", "option") or " " in (m[4] or m[7] or ""):
             _, side, main = stack[-1]
             names = [] if name in ("html", "body") else [w for x in NAMES.findall(m[4] or m[7] or "") for w in "".join(x).split()]
             side = side or name in SIDE_TAGS or name == "header" and not main or any(map(SIDE_NAME.fullmatch, names))
             main = main or name in ("article", "main") or any(map(MAIN_NAME.fullmatch, names))
+            places[name].append(len(stack))
             stack.append((name, side, main))
     add(page[at:])
     close()
