@@ -2,7 +2,7 @@
 
 A text is reduced to its lower-case words with one space between them, so a signature need not care about
 punctuation or line breaks. Each rule is a regular expression over words, tried only where the text holds
-the rule's keyword. Where detections overlap, one that lies inside another of the same or a higher
+one of the rule's keywords. Where detections overlap, one that lies inside another of the same or a higher
 priority is suppressed, so "GNU Lesser General Public License 2.1" is not also reported as the GPL.
 """
 
@@ -23,7 +23,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 V = r"(?: version| ver)?(?: v ?| )"
 LICENSE = r"(?: software)?(?: public)? licen[cs]e"
 
-# label | keyword | signature of the licence's name | signature of its SPDX id or of its address
+# label | keywords, one of which every such name contains | signature of the licence's name | signature of its SPDX id or of its address
 FAMILIES = rf"""
 apache-2.0 | apache | apache{LICENSE}{V}2 0 | apache 2 0|apache org licenses license 2 0
 apache-1.1 | apache | apache{LICENSE}{V}1 1 | apache 1 1|apache org licenses license 1 1
@@ -32,26 +32,26 @@ apache | apache | apache{LICENSE} | apache org licenses
 mit | mit | mit{LICENSE}|mit x11 license | mit|opensource org licenses mit
 mit-0 | mit | mit no attribution(?: license)? | mit 0|opensource org licenses mit 0
 x11 | x11 | x11{LICENSE} | x11|spdx org licenses x11
-isc | isc | isc{LICENSE}|internet systems consortium license | isc|opensource org licenses isc
-bsd-2-clause | bsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd){LICENSE} | bsd 2 clause|opensource org licenses bsd 2 clause
+isc | isc consortium | isc{LICENSE}|internet systems consortium license | isc|opensource org licenses isc
+bsd-2-clause | bsd freebsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd){LICENSE} | bsd 2 clause|opensource org licenses bsd 2 clause
 bsd-3-clause | bsd | (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd){LICENSE} | bsd 3 clause|opensource org licenses bsd 3 clause
 bsd-4-clause | bsd | (?:bsd 4 clause|4 clause bsd|original bsd){LICENSE} | bsd 4 clause|spdx org licenses bsd 4 clause
-0bsd | bsd | (?:zero clause bsd|bsd zero clause|free public){LICENSE} | bsd 0 clause|opensource org licenses 0bsd
+0bsd | bsd free | (?:zero clause bsd|bsd zero clause|free public){LICENSE} | bsd 0 clause|opensource org licenses 0bsd
 bsd | bsd | bsd(?: style)?{LICENSE} | bsd
 gpl-1.0 | gnu | gnu general public license{V}1(?: 0)? | gnu org licenses (?:old licenses )?gpl 1 0
 gpl-2.0 | gnu | gnu general public license{V}2(?: 0)? | gnu org licenses (?:old licenses )?gpl 2 0
 gpl-3.0 | gnu | gnu general public license{V}3(?: 0)? | gnu org licenses gpl 3 0
-gpl-2.0 | gpl | gplv2|gpl{V}2(?: 0)? | gpl 2 0(?: only| or later)?
-gpl-3.0 | gpl | gplv3|gpl{V}3(?: 0)? | gpl 3 0(?: only| or later)?
+gpl-2.0 | gpl gplv2 | gplv2|gpl{V}2(?: 0)? | gpl 2 0(?: only| or later)?
+gpl-3.0 | gpl gplv3 | gplv3|gpl{V}3(?: 0)? | gpl 3 0(?: only| or later)?
 gpl | gnu | gnu general public license|gnu gpl | gnu org licenses gpl
 lgpl-2.0 | gnu | gnu library general public license{V}2(?: 0)? | gnu org licenses old licenses lgpl 2 0
 lgpl-2.1 | gnu | gnu lesser general public license{V}2 1 | gnu org licenses old licenses lgpl 2 1
 lgpl-3.0 | gnu | gnu lesser general public license{V}3(?: 0)? | gnu org licenses lgpl 3 0
-lgpl-2.1 | lgpl | lgplv2 1|lgpl{V}2 1 | lgpl 2 1(?: only| or later)?
-lgpl-3.0 | lgpl | lgplv3|lgpl{V}3(?: 0)? | lgpl 3 0(?: only| or later)?
+lgpl-2.1 | lgpl lgplv2 | lgplv2 1|lgpl{V}2 1 | lgpl 2 1(?: only| or later)?
+lgpl-3.0 | lgpl lgplv3 | lgplv3|lgpl{V}3(?: 0)? | lgpl 3 0(?: only| or later)?
 lgpl | gnu | gnu (?:lesser|library) general public license | gnu org licenses lgpl
 agpl-3.0 | gnu | gnu affero general public license(?:{V}3(?: 0)?)? | gnu org licenses agpl 3 0
-agpl-3.0 | agpl | agplv3|agpl{V}3(?: 0)? | agpl 3 0(?: only| or later)?
+agpl-3.0 | agpl agplv3 | agplv3|agpl{V}3(?: 0)? | agpl 3 0(?: only| or later)?
 gfdl | gnu | gnu free documentation license(?:{V}1 [0-3])? | gnu org licenses fdl 1 [0-3]
 mpl-1.1 | mozilla | mozilla public license{V}1 1 | mozilla org mpl 1 1
 mpl-2.0 | mozilla | mozilla public license{V}2 0 | mozilla org mpl 2 0
@@ -61,7 +61,7 @@ epl-2.0 | eclipse | eclipse public license{V}2 0 | eclipse org legal epl 2 0
 edl-1.0 | eclipse | eclipse distribution license{V}1 0 | eclipse org org documents edl v10
 cddl-1.0 | cddl | cddl{V}1 0|common development and distribution license cddl | cddl 1 0
 cddl-1.1 | cddl | cddl{V}1 1 | cddl 1 1
-cpl-1.0 | cpl | common public license{V}1 0|cpl{V}1 0 | cpl 1 0
+cpl-1.0 | cpl common | common public license{V}1 0|cpl{V}1 0 | cpl 1 0
 eupl-1.1 | eupl | eupl{V}1 1 | eupl 1 1
 eupl-1.2 | eupl | eupl{V}1 2|european union public licen[cs]e eupl | eupl 1 2
 artistic-1.0 | artistic | artistic license{V}1 0 | artistic 1 0
@@ -139,14 +139,14 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 
 
 def signature_rules() -> list[tuple[str, str, int, float, str, bool]]:
-    """Every rule as ``(label, keyword, priority, confidence, signature, always counts)``, highest priority first."""
+    """Every rule as ``(label, keywords, priority, confidence, signature, always counts)``, highest priority first."""
     rules = []
     for line in FAMILIES.strip().splitlines():
         label, keyword, name, address = (x.strip() for x in re.split(r" \| ", line, maxsplit=3))
         rules += [(label, "spdx", 5, 1.0, rf"spdx license identifier (?:{address})", False),
                   (label, keyword, 4, 0.95, rf"{GRANT}(?:{name})", False),
                   (label, keyword, 2, 0.7, name, False)]
-        rules += [(label, places[0][0], 3, 0.9, "|".join(places[i][1] for i in range(len(places))), False)
+        rules += [(label, " ".join(dict.fromkeys(first for first, _ in places)), 3, 0.9, "|".join(places[i][1] for i in range(len(places))), False)
                   for places in [[(a.split()[0], a) for a in address.split("|") if re.search(r" (?:org|com|net|co) ", a)]] if places]
     for line in OPENINGS.strip().splitlines():
         label, keyword, signature = (x.strip() for x in line.split(" | "))
@@ -160,9 +160,10 @@ class LicenseScanner:
 
     def __init__(self) -> None:
         self.rules: dict[bytes, list] = {}
-        for label, keyword, priority, confidence, signature, always in signature_rules():
-            self.rules.setdefault(keyword.encode(), []).append(
-                (label, priority, confidence, re.compile(rf" (?:{signature})(?= )".encode()), always))
+        for label, keywords, priority, confidence, signature, always in signature_rules():
+            rule = (label, priority, confidence, re.compile(rf" (?:{signature})(?= )".encode()), always)
+            for keyword in keywords.split():
+                self.rules.setdefault(keyword.encode(), []).append(rule)
 
     def __call__(self, text: bytes) -> tuple[int, list[dict]]:
         """The number of words, and the detections that stay, in order of priority."""
@@ -171,8 +172,9 @@ class LicenseScanner:
         if not keywords:
             return len(words), []
         body, kept = b" %b " % b" ".join(words), []
-        found = [(-priority, m.start(), -m.end(), label, confidence, always) for keyword in keywords
-                 for label, priority, confidence, rule, always in self.rules[keyword] for m in rule.finditer(body)]
+        rules = {rule for keyword in keywords for rule in self.rules[keyword]}
+        found = [(-priority, m.start(), -m.end(), label, confidence, always)
+                 for label, priority, confidence, rule, always in rules for m in rule.finditer(body)]
         for _, start, end, label, confidence, always in sorted(found):
             if always or not any(k[0] <= start and -end <= k[1] for k in kept if not k[4]):
                 kept.append((start, -end, label, confidence, always))
