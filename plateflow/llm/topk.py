@@ -36,14 +36,15 @@ def whole_numbers(vectors: DataFrame, key: str, vector: str, scale: int) -> Data
         F.col(key).alias("vec_id"), F.transform(value, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"))
 
 
-def block_top(queries: np.ndarray, rows: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each query, the rows of a block that can be among its k best (one more, for the query's own row)."""
-    k = min(k + 1, len(rows))
+def block_top(queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, names: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each query, the rows of a block that can be among its k best. Rows with the query's own key take no place."""
+    k = min(k, len(rows))
     lists = np.sort(rows, axis=0)
     lowest, highest = lists[0], lists[-1]
     for first in range(0, len(queries), QUERY_ROWS):
         part = queries[first:first + QUERY_ROWS]
         up, down = np.maximum(part, 0), np.minimum(part, 0)
+        own = ids[first:first + QUERY_ROWS, None] == names
         open_queries = np.arange(len(part))
         for depth in DEPTHS:
             read = int(depth * (len(rows) - 1))
@@ -51,8 +52,9 @@ def block_top(queries: np.ndarray, rows: np.ndarray, k: int) -> Iterator[tuple[i
             most = up[open_queries] @ np.maximum(rows, above).T + down[open_queries] @ np.minimum(rows, below).T
             least = (up[open_queries] @ np.where(rows >= above, rows, lowest).T
                      + down[open_queries] @ np.where(rows <= below, rows, highest).T)
+            least[own[open_queries]] = -np.inf
             bar = np.partition(least, -k, axis=1)[:, -k]
-            inside = most >= bar[:, None]
+            inside = (most >= bar[:, None]) & ~own[open_queries]
             # Few enough are left for their final scores to cost less than reading on.
             done = inside.sum(1) <= max(4 * k, len(rows) // 16)
             for q, who in zip(open_queries[done], inside[done]):
@@ -61,7 +63,7 @@ def block_top(queries: np.ndarray, rows: np.ndarray, k: int) -> Iterator[tuple[i
             if not len(open_queries):
                 break
         for q in open_queries:  # the lists end here: every score is known
-            yield first + int(q), np.arange(len(rows))
+            yield first + int(q), np.flatnonzero(~own[q])
 
 
 def scores(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -93,7 +95,9 @@ def exact_top_k(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
     asked = whole_numbers(queries.where(F.col(key).isNotNull()), key, vector, scale).distinct()
     target = fresh_dir(spark, "top-k")
     blocks = -(-asked.count() // QUERY_BLOCK)
-    shape = "query_id long, vec_id long, score long"
+    # Rows that repeat a key and vector have the same mark; they are merged in each block and again at the end.
+    rows = rows.withColumn("mark", F.xxhash64("v"))
+    shape = "query_id long, vec_id long, score long, mark long"
     spark.createDataFrame([], shape).write.parquet(target)
     for block in range(blocks):
         table = asked.where(F.pmod(F.xxhash64("vec_id", "v"), F.lit(blocks)) == block).toArrow()
@@ -106,17 +110,18 @@ def exact_top_k(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
             for batch in batches:
                 for start in range(0, batch.num_rows, VECTOR_ROWS):
                     part = batch.slice(start, VECTOR_ROWS)
-                    names, values = part["vec_id"].to_numpy(), part["v"].to_pylist()
+                    pairs = np.column_stack([part["vec_id"].to_numpy(), part["mark"].to_numpy()])
+                    _, once = np.unique(pairs, axis=0, return_index=True)
+                    names, marks = pairs[once].T
+                    values = part["v"].take(pa.array(once)).to_pylist()
                     body = np.array([(x + [0.0] * (width - len(x)))[:width] for x in values])
                     found = []
-                    for q, who in block_top(wanted, body, k):
-                        who = who[names[who] != ids[q]]
+                    for q, who in block_top(wanted, ids, body, names, k):
                         score = scores(wanted[q], body[who])
-                        _, one = np.unique(np.column_stack([names[who], score]), axis=0, return_index=True)
-                        best = one[np.lexsort((names[who][one], -score[one]))[:k]]
-                        found.append((np.full(len(best), ids[q]), names[who][best], score[best]))
+                        best = np.lexsort((names[who], -score))[:k]
+                        found.append((np.full(len(best), ids[q]), names[who][best], score[best], marks[who][best]))
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)],
-                                                     ["query_id", "vec_id", "score"])
+                                                     ["query_id", "vec_id", "score", "mark"])
 
         if len(ids):
             rows.mapInArrow(search, shape).write.mode("append").parquet(target)
