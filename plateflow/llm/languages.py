@@ -2,8 +2,8 @@
 
 Every word of a text is taken to come from one language, or from none that was learned: for the latter, all
 letter triples have the same chance, set well below that of documents left out of their language's counts.
-Expectation-maximisation estimates the shares from the likelihoods of the words' triples; of the sets made of
-the one, two or three largest languages, the one with the best likelihood less a penalty per language is kept.
+Expectation-maximisation estimates the shares from the likelihoods of the words' triples; the set of the
+largest languages grows for as long as the likelihood, less a penalty per language, rises.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ UNKNOWN = "und"
 CELLS = 1 << 16
 # At most about this many documents of each language are used to fit, chosen by a hash of their key.
 SAMPLE = 3000
-ROUNDS, MOST, PENALTY = 8, 3, 4.0
+ROUNDS, PENALTY = 8, 4.0
 # What a cell counts that was not seen in a language.
 UNSEEN = 0.05
 
@@ -92,13 +92,16 @@ class LanguageModel:
         shares = settle(np.ones((len(full), size + 1)), ROUNDS)
         rank = np.argsort(np.argsort(-shares[:, :-1], axis=1, kind="stable"), axis=1)
         best, chosen = np.full(len(full), -np.inf), np.zeros(rank.shape, bool)
-        for k in range(1, min(MOST, size) + 1):
+        rising = np.ones(len(full), bool)
+        for k in range(1, size + 1):
             some = np.where(np.column_stack([rank < k, np.ones(len(full), bool)]), shares + 1e-9, 0)
             some /= some.sum(1, keepdims=True)
             likely = np.add.reduceat(np.log((fit * np.repeat(some, lengths, axis=0)).sum(1)), firsts)
             likely -= PENALTY * k * np.log1p(lengths)
-            chosen[likely > best] = (rank < k)[likely > best]
-            best = np.maximum(best, likely)
+            rising &= likely > best
+            if not rising.any():
+                break
+            chosen[rising], best[rising] = (rank < k)[rising], likely[rising]
         result, sets, known = np.zeros((n, size)), np.zeros((n, size), bool), np.zeros(n)
         kept = np.where(chosen, shares[:, :-1] + 1e-9, 0)
         result[full], sets[full], known[full] = kept / kept.sum(1, keepdims=True), chosen, 1 - shares[:, -1]
