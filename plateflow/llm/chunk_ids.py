@@ -1,7 +1,8 @@
-"""Token ids of many texts, with each distinct chunk of text encoded only once.
+"""Token ids of many texts.
 
-A tokenizer's merges never cross certain spaces, so a text may be cut there and its chunks encoded
-alone without changing an id. Most chunks are words that return again and again.
+SentencePiece merges never cross certain spaces, so a text may be cut there and its chunks encoded alone
+without changing an id. Most chunks are words that return again and again, and each is encoded only once.
+A byte-level vocabulary is encoded faster text by text.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from plateflow.llm.batches import ragged, raw
 
 # The split pattern of the byte-level vocabulary: contractions, words, numbers, signs, white space.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 SPACE = 0x20
 
@@ -61,32 +62,37 @@ class ChunkEncoder:
         return ids, ends[np.searchsorted(starts, at)]
 
 
-def byte_level_cuts(body: np.ndarray) -> np.ndarray:
-    """Every space before a visible character opens a token. Lead bytes of Unicode spaces are left out."""
-    follows = np.zeros(256, bool)
-    follows[0x21:0x7F] = follows[0xC3:0xE1] = follows[0xE4:] = True
-    marks = np.zeros(len(body), bool)
-    marks[:-1] = (body[:-1] == SPACE) & follows[body[1:]]
-    return marks
-
-
 @lru_cache(maxsize=1)
-def byte_level_encoder(tokenizer_json: bytes) -> ChunkEncoder:
+def byte_level_encoder(tokenizer_json: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """An encoder for a byte-level BPE vocabulary whose ids follow the order of its merges.
 
-    A worker process keeps it, and the chunks it knows, from one task to the next.
-    Special tokens written out in a text are ordinary text.
+    It gives all ids, one text after the other, and the offsets of each text among them. Added tokens that
+    are written out in a text become their own ids. A worker process keeps it from one task to the next.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = json.loads(tokenizer_json)
-    special = {x["content"] for x in spec.get("added_tokens", [])}
+    added = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(visible)]
     byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    ranks = {bytes(byte_of[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
-    coder = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return ChunkEncoder(lambda words: [coder.encode_ordinary(w) for w in words], byte_level_cuts)
+    ranks = {bytes(byte_of[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in added}
+    coder = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    slow = lru_cache(maxsize=1)(lambda: Tokenizer.from_buffer(tokenizer_json))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return coder.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of white space too long for the split pattern's stack
+            return np.array(slow().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def run(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [encode(text or "") for text in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)])
+        return np.concatenate([np.zeros(0, np.uint32), *found]), ends
+
+    return run
 
 
 def piece_cuts(body: np.ndarray) -> np.ndarray:
