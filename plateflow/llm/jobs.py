@@ -90,9 +90,9 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Main language of every document, its share of the words, and all languages in the mixture."""
+    """Main language of every document, its share of the words, all languages in the mixture, and the share of words in any of them."""
     found = identify_languages(table(spark, folder, "documents"), language_model(spark, folder))
-    return found.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "languages")
+    return found.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "languages", "known")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

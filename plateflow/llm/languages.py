@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.batches import raw, slices
+from plateflow.llm.samples import hash_bound
 
 UNKNOWN = "und"
 # Triples of bytes are counted in this many cells.
@@ -139,8 +140,8 @@ def fit_languages(docs: DataFrame, learn: Column, key: str = "doc_id", text: str
     if not sizes:
         return LanguageModel([], np.zeros((0, CELLS)))
     languages = sorted(sizes)
-    parts = F.create_map(*(F.lit(x) for name in languages for x in (name, int(1e6 * min(1.0, sample / sizes[name])))))
-    known = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < parts[F.col(language)])
+    bounds = F.create_map(*(F.lit(x) for name in languages for x in (name, hash_bound(sizes[name], sample))))
+    known = known.where(F.xxhash64(key) <= bounds[F.col(language)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), CELLS), np.int64)
@@ -170,29 +171,34 @@ def fit_languages(docs: DataFrame, learn: Column, key: str = "doc_id", text: str
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The languages of every whole text.
 
-    Returns per row: the key column, ``lang_pred`` (the main language; ``und`` for a null text, one without a
-    letter, or one with most words in no learned language), ``score`` (its share of the words in known languages, 0 to 1) and ``languages`` (array of language and share, largest first).
+    Returns per row: the key column, ``lang_pred`` (the main language; ``und`` for a null text or one without a
+    letter), ``score`` (its share of the words in known languages, 0 to 1), ``languages`` (array of language and
+    share, largest first) and ``known`` (the share of the words that are in known languages at all).
     Repeated rows and null keys are kept; an empty table gives no rows. Other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = pa.list_(pa.struct([("language", pa.string()), ("share", pa.float64())]))
         for batch in slices(batches, text):
             shares, sets, covered = model.mixtures(batch.column(text))
-            known = has_letter(batch.column(text)) & sets.any(1) & (covered >= 0.5)
+            known = has_letter(batch.column(text)) & sets.any(1)
             main = [model.languages[i] if ok else UNKNOWN for i, ok in zip(shares.argmax(1) if sets.size else known, known)]
             mixed = [[{"language": model.languages[i], "share": float(row[i])} for i in np.argsort(-row, kind="stable") if some[i]] if ok else []
                      for row, some, ok in zip(shares, sets, known)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array(main, pa.string()), pa.array(np.where(known, shares.max(1, initial=0), 0.0)), pa.array(mixed, shape)],
-                [key, "lang_pred", "score", "languages"])
+                [batch.column(key), pa.array(main, pa.string()), pa.array(np.where(known, shares.max(1, initial=0), 0.0)), pa.array(mixed, shape),
+                 pa.array(np.where(known, covered, 0.0))],
+                [key, "lang_pred", "score", "languages", "known"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(
-        run, f"`{key}` {kind}, lang_pred string, score double, languages array<struct<language:string,share:double>>")
+        run, f"`{key}` {kind}, lang_pred string, score double, languages array<struct<language:string,share:double>>, known double")
 
 
 def keep_known(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have letters and at least ``least`` of the words in known languages."""
+    """The rows of ``docs``, with all their columns, that have letters and at least ``least`` of the words in known languages.
+
+    Null and empty texts go. Repeated rows stay or go together; an empty table gives no rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             _, _, covered = model.mixtures(batch.column(text))
