@@ -11,6 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.llm.decontaminate import find_passages
+from plateflow.llm.fill_in_middle import fill_in_middle, restored
 from plateflow.llm.languages import LanguageModel, fit_languages, identify_languages
 from plateflow.llm.licenses import scan_licenses
 from plateflow.llm.main_text import extract_main_text
@@ -112,3 +114,17 @@ def pieces_job(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and of an edited copy, and how alike they are."""
     return compare_with_edits(spark, table(spark, folder, "documents"))
+
+
+def passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the test items, and a digest of the items they come from."""
+    found = find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"), width=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("tests").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("tests", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def fill_in_middle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the written and of the restored text."""
+    return fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"))
