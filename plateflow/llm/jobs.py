@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plateflow.llm.decontaminate import find_passages
 from plateflow.llm.fill_in_middle import fill_in_middle, restored
 from plateflow.llm.languages import LanguageModel, fit_languages, identify_languages
+from plateflow.llm.lexical_search import build_index, search
 from plateflow.llm.licenses import scan_licenses
 from plateflow.llm.main_text import extract_main_text
 from plateflow.llm.packing import pack_documents
@@ -23,6 +24,7 @@ from plateflow.llm.secrets import scan_secrets
 from plateflow.llm.simhash import group_near_duplicates
 from plateflow.llm.sketches import compare_with_edits
 from plateflow.llm.topk import exact_top_k
+from plateflow.session import fresh_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -128,3 +130,10 @@ def fill_in_middle_job(spark: SparkSession, folder: str) -> DataFrame:
     return fill_in_middle(table(spark, folder, "documents")).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each test item best, from an index written to the shared folder."""
+    target = fresh_dir(spark, "search-index")
+    build_index(table(spark, folder, "documents")).write.parquet(target)
+    return search(spark.read.parquet(target), table(spark, folder, "benchmark"), k=10)
