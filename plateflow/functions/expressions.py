@@ -17,6 +17,9 @@ from plateflow.schemas import MONEY
 # least one side. Anything else (NaN, inf, thousands separators, words) is not an amount.
 AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
+# White space that surrounds values in exports.
+WHITE_SPACE = " \t\n\r\f\v"
+
 _EXACT = "decimal(20,0)"
 
 
@@ -24,20 +27,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """Text without white space around it."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def clean_text(c: Column | str) -> Column:
-    """Trim spaces, lower-case, and turn empty text into NULL."""
-    return F.nullif(F.lower(F.trim(_col(c))), F.lit(""))
+    """Trim white space, lower-case, and turn empty text into NULL."""
+    return F.nullif(F.lower(strip(c)), F.lit(""))
 
 
 def parse_amount(c: Column | str) -> Column:
     """Parse amount text to ``decimal(18,2)``, rounding half away from zero; junk becomes NULL."""
-    text = F.trim(_col(c))
+    text = strip(c)
     return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast(MONEY))
 
 
 def parse_flag(c: Column | str) -> Column:
     """Parse ``True``/``False`` text in any case; anything else becomes NULL."""
-    text = F.lower(F.trim(_col(c)))
+    text = F.lower(strip(c))
     return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
 
 

@@ -96,3 +96,19 @@ def abandonment_by_restaurant(events: DataFrame, cart: str = CART_STEP,
                    F.count_if(F.col("_completed").isNull()).alias("abandoned_sessions")))
     return (counts.withColumn("abandonment_rate_pct", pct("abandoned_sessions", "cart_sessions"))
             .orderBy("restaurant_id"))
+
+
+def open_carts(events: DataFrame, cart: str = CART_STEP, complete: str = COMPLETE_STEP) -> DataFrame:
+    """Users whose latest cart was not followed by a completed order, with that cart event's own values.
+
+    Events are ordered by time, then id. Both the latest cart and the latest completion are maxima, so a very
+    active user is combined before the shuffle, and no user's events are ever sorted.
+    """
+    at = (F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"))
+    latest = (events.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull() & F.col("event_type").isin(cart, complete))
+              .groupBy("user_id").agg(
+                  F.max(F.when(F.col("event_type") == cart, F.struct(*at, "session_id", "restaurant_id", "cart_value"))).alias("_cart"),
+                  F.max(F.when(F.col("event_type") == complete, F.struct(*at))).alias("_done")))
+    is_open = F.col("_done").isNull() | (F.col("_done") < F.struct("_cart.t", "_cart.i"))
+    return (latest.filter(F.col("_cart").isNotNull() & is_open)
+            .select("user_id", "_cart.session_id", "_cart.restaurant_id", "_cart.cart_value", F.col("_cart.t").alias("carted_at")))

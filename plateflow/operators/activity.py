@@ -107,3 +107,27 @@ def weekly_active_users_by_channel(events: DataFrame, users: DataFrame) -> DataF
     return (weeks.join(users.select("user_id", "channel"), "user_id")
             .groupBy("week_start", "channel").agg(F.count("*").alias("active_users"))
             .orderBy("week_start", F.asc_nulls_first("channel")))
+
+
+def growth_accounting(events: DataFrame) -> DataFrame:
+    """Each week's active users (from Monday) split into new, retained and returning, and those lost since the week before.
+
+    Every user has at most one row per week, from which the weeks before and after are seen. A user who is gone the
+    week after counts as lost there, though without a row of their own. Weeks without any activity have a row, too.
+    """
+    weeks = user_days(events).select("user_id", F.trunc("activity_date", "week").alias("week")).distinct()
+    by_user = Window.partitionBy("user_id").orderBy("week")
+    before, after = F.lag("week").over(by_user), F.lead("week").over(by_user)
+    following = F.date_add("week", 7)
+    kind = F.when(before.isNull(), "new").when(before == F.date_sub("week", 7), "retained").otherwise("returning")
+    marks = F.array(F.struct("week", kind.alias("kind")), F.struct(following.alias("week"), F.when(after.isNull() | (after > following), "lost").alias("kind")))
+    counts = weeks.select(marks.alias("marks")).select(F.inline("marks")).filter("kind IS NOT NULL").groupBy("week").agg(
+        *[F.count_if(F.col("kind") == name).alias(f"{name}_users") for name in ("new", "retained", "returning", "lost")],
+        F.max(F.when(F.col("kind") != "lost", F.col("week"))).alias("_active"))
+    span = counts.agg(F.min("_active").alias("a"), F.max("_active").alias("b")).filter("a IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    filled = [F.coalesce(f"{name}_users", F.lit(0)).cast("long").alias(f"{name}_users") for name in ("new", "retained", "returning", "lost")]
+    return (calendar.join(counts, "week", "left").select(F.col("week").alias("week_start"), *filled)
+            .select("week_start", (F.col("new_users") + F.col("retained_users") + F.col("returning_users")).alias("active_users"),
+                    "new_users", "retained_users", "returning_users", "lost_users")
+            .orderBy("week_start"))

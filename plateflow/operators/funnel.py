@@ -157,3 +157,24 @@ def step_transition_times(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS
             .orderBy("p")
             .select(F.element_at(names, F.col("p")).alias("from_step"), F.element_at(names, F.col("p") + 1).alias("to_step"),
                     "transitions", "avg_seconds", "max_seconds"))
+
+
+def session_paths(events: DataFrame, pieces: int | None = None) -> DataFrame:
+    """How many sessions follow each exact sequence of event types, ordered by time, then event id.
+
+    Events are dealt out in sorted ranges of about equal size, so a session of any size is spread over as many
+    tasks as it needs. Each range joins its part of a session's path, and the parts are joined in turn.
+    ``pieces`` sets the number of ranges; by default it is the number of shuffle partitions.
+    """
+    at = F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"), F.col("event_type").alias("type"))
+    complete = F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull() & F.col("event_type").isNotNull()
+    placed = (events.filter(complete).select("session_id", at.alias("at"))
+              .repartitionByRange(*([pieces] if pieces else []), "session_id", "at")
+              .select("session_id", "at", F.spark_partition_id().alias("piece")))
+    joined = lambda parts: F.array_join(parts, " > ")
+    parts = (placed.groupBy("session_id", "piece").agg(F.array_sort(F.collect_list("at")).alias("steps"))
+             .select("session_id", F.struct("piece", joined(F.col("steps.type")).alias("path")).alias("part")))
+    paths = parts.groupBy("session_id").agg(F.array_sort(F.collect_list("part")).alias("parts")).select(joined(F.col("parts.path")).alias("path"))
+    counts = paths.groupBy("path").agg(F.count("*").alias("sessions"))
+    return (counts.select("path", "sessions", pct("sessions", counts.agg(F.sum("sessions")).scalar()).alias("sessions_pct"))
+            .orderBy(F.desc("sessions"), "path"))

@@ -8,12 +8,12 @@ shuffle instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plateflow.functions import clean_text, parse_amount, parse_flag
-from plateflow.schemas import EVENTS, ORDERS, SESSIONS
+from plateflow.schemas import EVENTS, ORDERS, SESSIONS, USERS
 from plateflow.sources.parquet import FILE_ORDER
 
 
@@ -80,3 +80,30 @@ def first_per_key(rows: DataFrame, key: str, order: str | None = None,
     return (keyed.groupBy(key)
             .agg(F.min_by(F.struct(*others), F.col(order)).alias("_first"))
             .select(key, *[F.col(f"_first.{c}").alias(c) for c in others]))
+
+
+def rejected_values(users: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Raw values that the loads discard: amounts and flags they cannot read, and later profiles that differ.
+
+    ``users`` (with the file-order column), ``events`` and ``orders`` are raw exports. One row per distinct raw table,
+    key, column and value, with the reason ``unreadable`` or ``conflict``. A profile value conflicts if it differs
+    from the one in the user's first row after cleaning; NULL counts as a value.
+    """
+    def unreadable(rows: DataFrame, name: str, key: str, column: str, parsed: Column) -> DataFrame:
+        return (rows.filter(F.col(key).isNotNull() & F.col(column).isNotNull() & parsed.isNull())
+                .select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.lit(column).alias("column_name"),
+                        F.col(column).alias("raw_value"), F.lit("unreadable").alias("reason")).distinct())
+
+    columns = [c for c in USERS.names if c != "user_id"]
+    kept = first_per_key(normalize_users(users), "user_id", FILE_ORDER).select("user_id", F.struct(*columns).alias("_kept"))
+    # Copies are merged first, so a user that is exported again and again does not weigh on one task of the join.
+    profiles = users.filter("user_id IS NOT NULL").select("user_id", *columns).distinct()
+    values = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(c).cast("string").alias("raw_value"),
+        (F.col(c).cast("date") if USERS[c].dataType == T.DateType() else clean_text(c)).eqNullSafe(F.col(f"_kept.{c}")).alias("_same"))
+        for c in columns])
+    conflicts = (profiles.join(kept, "user_id").select("user_id", F.explode(values).alias("v")).filter("NOT v._same")
+                 .select(F.lit("app_users").alias("table_name"), F.col("user_id").alias("row_key"), "v.column_name", "v.raw_value",
+                         F.lit("conflict").alias("reason")).distinct())
+    return (conflicts.unionByName(unreadable(events, "app_events", "event_id", "cart_value", parse_amount("cart_value")))
+            .unionByName(unreadable(orders, "food_orders", "order_id", "is_first_order", parse_flag("is_first_order"))))

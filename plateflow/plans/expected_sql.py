@@ -28,12 +28,16 @@ def _money(expr: str) -> str:
     return f"CAST({expr} AS DECIMAL(18,2))"
 
 
+def _strip(c: str) -> str:
+    return f"trim({c}, concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13)))"
+
+
 def _clean(c: str) -> str:
-    return f"nullif(lower(trim({c})), '')"
+    return f"nullif(lower({_strip(c)}), '')"
 
 
-_AMOUNT = ("CASE WHEN regexp_full_match(trim(cart_value), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
-           "THEN TRY_CAST(trim(cart_value) AS DECIMAL(18,2)) END")
+_AMOUNT = (f"CASE WHEN regexp_full_match({_strip('cart_value')}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+           f"THEN TRY_CAST({_strip('cart_value')} AS DECIMAL(18,2)) END")
 
 STEPS = ("app_open", "search", "restaurant_view", "add_to_cart", "checkout_initiated",
          "payment_attempted", "order_completed")
@@ -59,7 +63,7 @@ LOADED_ORDERS_CTE = f"""
 orders AS (
   SELECT DISTINCT order_id, user_id, session_id, order_date, order_timestamp, order_value,
          {_clean('payment_method')} AS payment_method, restaurant_id, {_clean('city')} AS city,
-         CASE lower(trim(is_first_order)) WHEN 'true' THEN true WHEN 'false' THEN false END
+         CASE lower({_strip('is_first_order')}) WHEN 'true' THEN true WHEN 'false' THEN false END
            AS is_first_order
   FROM food_orders WHERE order_id IS NOT NULL)"""
 
@@ -625,3 +629,57 @@ REPEAT_BUYER_RATE_SQL = _with(LOADED_ORDERS_CTE, """
 b AS (SELECT user_id, count(*) AS n FROM orders WHERE user_id IS NOT NULL GROUP BY user_id),
 c AS (SELECT count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers FROM b)""") + f"""
 SELECT buyers, repeat_buyers, {_pct('repeat_buyers', 'buyers')} AS repeat_buyer_rate_pct FROM c"""
+
+OPEN_CARTS_SQL = _with(LOADED_EVENTS_CTE, """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp DESC, event_id DESC) AS back
+  FROM events
+  WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL AND event_type IN ('add_to_cart', 'order_completed'))""") + """
+SELECT user_id, session_id, restaurant_id, cart_value, event_timestamp AS carted_at
+FROM ranked WHERE back = 1 AND event_type = 'add_to_cart'"""
+
+GROWTH_ACCOUNTING_SQL = _with(LOADED_EVENTS_CTE, """
+active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', event_timestamp) AS DATE) AS week
+  FROM events WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+weeks AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM active),
+firsts AS (SELECT user_id, min(week) AS first_week FROM active GROUP BY user_id),
+marked AS (
+  SELECT a.week, a.week = f.first_week AS is_new, p.user_id IS NOT NULL AS was_active
+  FROM active a JOIN firsts f USING (user_id) LEFT JOIN active p ON p.user_id = a.user_id AND p.week = a.week - 7),
+gone AS (
+  SELECT CAST(a.week + 7 AS DATE) AS week, count(*) AS n
+  FROM active a LEFT JOIN active n ON n.user_id = a.user_id AND n.week = a.week + 7 WHERE n.user_id IS NULL GROUP BY 1)""") + """
+SELECT w.week AS week_start, count(m.week) AS active_users, count(*) FILTER (is_new) AS new_users,
+       count(*) FILTER (was_active) AS retained_users, count(*) FILTER (NOT is_new AND NOT was_active) AS returning_users,
+       coalesce(max(g.n), 0) AS lost_users
+FROM weeks w LEFT JOIN marked m ON m.week = w.week LEFT JOIN gone g ON g.week = w.week GROUP BY w.week"""
+
+SESSION_PATHS_SQL = _with(LOADED_EVENTS_CTE, """
+paths AS (
+  SELECT session_id, string_agg(event_type, ' > ' ORDER BY event_timestamp, event_id) AS path
+  FROM events WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL AND event_type IS NOT NULL GROUP BY session_id),
+counts AS (SELECT path, count(*) AS sessions, (SELECT count(*) FROM paths) AS everyone FROM paths GROUP BY path)""") + f"""
+SELECT path, sessions, {_pct('sessions', 'everyone')} AS sessions_pct FROM counts"""
+
+_CONFLICTS = " UNION ".join(f"""
+SELECT 'app_users', r.user_id, '{column}', CAST(r.{column} AS VARCHAR), 'conflict' FROM app_users r JOIN users u USING (user_id)
+WHERE {_clean(f'CAST(r.{column} AS VARCHAR)')} IS DISTINCT FROM CAST(u.{column} AS VARCHAR)"""
+    for column in ("signup_date", "city", "device_type", "channel", "age_bucket"))
+
+QUARANTINE_REJECTED_VALUES_SQL = _with(LOADED_USERS_CTE) + f"""
+SELECT DISTINCT 'app_events' AS table_name, CAST(event_id AS VARCHAR) AS row_key, 'cart_value' AS column_name, cart_value AS raw_value, 'unreadable' AS reason
+FROM app_events WHERE cart_value IS NOT NULL AND ({_AMOUNT}) IS NULL
+UNION SELECT 'food_orders', order_id, 'is_first_order', is_first_order, 'unreadable'
+FROM food_orders WHERE is_first_order IS NOT NULL AND lower({_strip('is_first_order')}) NOT IN ('true', 'false')
+UNION {_CONFLICTS}"""
+
+DAILY_METRICS_SQL = _with(LOADED_USERS_CTE, LOADED_SESSIONS_CTE, LOADED_EVENTS_CTE, LOADED_ORDERS_CTE, """
+figures AS (
+  SELECT signup_date AS d, 1 AS u, 0 AS s, 0 AS a, 0 AS o, NULL AS v FROM users
+  UNION ALL SELECT session_date, 0, 1, 0, 0, NULL FROM sessions
+  UNION ALL SELECT CAST(event_timestamp AS DATE), 0, 0, count(DISTINCT user_id), 0, NULL FROM events GROUP BY 1
+  UNION ALL SELECT order_date, 0, 0, 0, 1, order_value FROM orders)""") + f"""
+SELECT d AS metric_date, CAST(sum(u) AS BIGINT) AS new_users, CAST(sum(s) AS BIGINT) AS sessions, CAST(sum(a) AS BIGINT) AS active_users,
+       CAST(sum(o) AS BIGINT) AS orders, {_money('sum(v)')} AS revenue
+FROM figures WHERE d IS NOT NULL GROUP BY d HAVING sum(u) + sum(s) + sum(a) + sum(o) > 0"""

@@ -366,3 +366,18 @@ def churn_propensity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_clusters_report(spark: SparkSession, root: str) -> DataFrame:
     return models.rfm_clusters(loaded_users(spark, root, ['user_id']), loaded_orders(spark, root), REPORT_DATE)
+
+
+# Reports on users' journeys
+
+
+def open_carts_report(spark: SparkSession, root: str) -> DataFrame:
+    return abandonment.open_carts(loaded_events(spark, root, unique=False))
+
+
+def growth_accounting_report(spark: SparkSession, root: str) -> DataFrame:
+    return activity.growth_accounting(loaded_events(spark, root, unique=False))
+
+
+def session_paths_report(spark: SparkSession, root: str) -> DataFrame:
+    return funnel.session_paths(loaded_events(spark, root, columns=["event_id", "session_id", "event_timestamp", "event_type"]))

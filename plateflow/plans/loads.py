@@ -10,6 +10,7 @@ back by column name, as the export files are consumed in production.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from plateflow.operators.loading import (
     normalize_orders,
     normalize_sessions,
     normalize_users,
+    rejected_values,
 )
-from plateflow.operators.quality import table_row_counts
+from plateflow.operators.quality import filled_values, table_row_counts
 from plateflow.operators.segments import periodic_segments
 from plateflow.schemas import SEGMENT_EXPORT_COLUMNS, TABLES, USER_SEGMENTS
 from plateflow.session import fresh_dir
@@ -99,6 +101,18 @@ def load_csv(warehouse: Warehouse, table: str, path: str) -> DataFrame:
     return load(warehouse, read_csv(spark, path, exported, file_order=table == "users"))
 
 
+def import_csv_exports(warehouse: Warehouse, exports: Mapping[str, str]) -> DataFrame:
+    """Import headed CSV exports, given as table name and path, and report how well each stored column is filled.
+
+    Keyed tables take only rows with a new key, so importing the same files again changes none of them;
+    ``user_segments`` has no key and takes every row again. A ``warehouse`` with a location outlives the
+    process: a later one opens it by creating its tables over the same location.
+    """
+    for table, path in exports.items():
+        load_csv(warehouse, table, path)
+    return filled_values({name: warehouse.table(name) for name in TABLES})
+
+
 def load_all(warehouse: Warehouse, root: str) -> Warehouse:
     """Load the four raw exports and the derived segment rows into ``warehouse``."""
     spark = warehouse.spark
@@ -141,6 +155,14 @@ def clean_event_cart_values_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def quarantine_rejected_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw values that loading discards to a table of their own and return it; the source is untouched."""
+    target = fresh_dir(spark, "rejected-values")
+    rejected_values(read_table(spark, root, RAW_USERS, file_order=True), read_table(spark, root, RAW_EVENTS),
+                    read_table(spark, root, RAW_ORDERS)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def create_analytics_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Create the database and tables, load them, and report the tables' columns."""
     warehouse = load_all(new_warehouse(spark, "create"), root)

@@ -84,6 +84,16 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "user_segments": (USER_SEGMENTS, None),
 }
 
+# Headline figures per day, kept in step with the stored tables.
+DAILY_METRICS = T.StructType([
+    T.StructField("new_users", T.LongType()),
+    T.StructField("sessions", T.LongType()),
+    T.StructField("active_users", T.LongType()),
+    T.StructField("orders", T.LongType()),
+    T.StructField("revenue", MONEY),
+    T.StructField("metric_date", T.DateType()),
+])
+
 # The column order of the exported segment file, which differs from the table's.
 SEGMENT_EXPORT_COLUMNS = ("user_id", "orders_30d", "avg_order_value", "last_order_date", "segment",
                           "segment_month")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plateflow.schemas import TABLES
+from plateflow.session import path_exists
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -35,10 +36,23 @@ class Warehouse:
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         for name, (schema, _) in TABLES.items():
-            where = f" LOCATION '{self.location}/{name}'" if self.location else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({_ddl(schema)}) USING parquet{where}")
+            self.create_table(name, schema)
         return self.columns()
 
+    def create_table(self, name: str, schema: T.StructType | str, partitioned_by: str | None = None) -> None:
+        """Create a table unless it is there. One that another process left at the location has its rows again.
+
+        Overwriting a partitioned table replaces only the partitions that are written.
+        """
+        if self.spark.catalog.tableExists(self.name(name)):
+            return
+        columns = schema if isinstance(schema, str) else _ddl(schema)
+        parts = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+        where = f" LOCATION '{self.location}/{name}'" if self.location else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({columns}) USING parquet{parts}{where}")
+        if partitioned_by and self.location and path_exists(self.spark, f"{self.location}/{name}"):
+            self.spark.catalog.recoverPartitions(self.name(name))
+
     def columns(self) -> DataFrame:
         """One row per table and column with its type and 1-based position, as the catalog has it.
 

@@ -25,6 +25,7 @@ LOAD_CASES = {
     "load_orders": (loads.load_orders_job, sql.LOAD_ORDERS_SQL),
     "load_user_segments": (loads.load_user_segments_job, sql.LOAD_USER_SEGMENTS_SQL),
     "clean_event_cart_values": (loads.clean_event_cart_values_job, sql.CLEAN_EVENT_CART_VALUES_SQL),
+    "quarantine_rejected_values": (loads.quarantine_rejected_values_job, sql.QUARANTINE_REJECTED_VALUES_SQL),
     "table_row_counts": (loads.table_row_counts_job, sql.TABLE_ROW_COUNTS_SQL),
 }
 

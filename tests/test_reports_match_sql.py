@@ -69,6 +69,9 @@ CASES = {
     "orphan_rows_report": (jobs.orphan_rows_report, sql.ORPHAN_ROWS_REPORT_SQL),
     "session_length_by_device": (jobs.session_length_by_device_report, sql.SESSION_LENGTH_BY_DEVICE_SQL),
     "revenue_concentration": (jobs.revenue_concentration_report, sql.REVENUE_CONCENTRATION_SQL),
+    "open_carts": (jobs.open_carts_report, sql.OPEN_CARTS_SQL),
+    "growth_accounting": (jobs.growth_accounting_report, sql.GROWTH_ACCOUNTING_SQL),
+    "session_paths": (jobs.session_paths_report, sql.SESSION_PATHS_SQL),
     "rfm_scores": (jobs.rfm_scores_report, sql.RFM_SCORES_SQL),
 }
 
