@@ -683,3 +683,9 @@ figures AS (
 SELECT d AS metric_date, CAST(sum(u) AS BIGINT) AS new_users, CAST(sum(s) AS BIGINT) AS sessions, CAST(sum(a) AS BIGINT) AS active_users,
        CAST(sum(o) AS BIGINT) AS orders, {_money('sum(v)')} AS revenue
 FROM figures WHERE d IS NOT NULL GROUP BY d HAVING sum(u) + sum(s) + sum(a) + sum(o) > 0"""
+
+LIVE_DASHBOARD_SQL = f"""
+SELECT 'active_users' AS metric, strftime(activity_date, '%Y-%m-%d') AS bucket, {_money('dau')} AS value FROM ({STREAM_DAILY_ACTIVE_USERS_SQL})
+UNION ALL SELECT 'funnel_users', event_type, {_money('total_users')} FROM ({STREAM_FUNNEL_SQL})
+UNION ALL SELECT 'orders', strftime(window_start, '%Y-%m-%d %H:00'), {_money('total_orders')} FROM ({STREAM_HOURLY_REVENUE_SQL})
+UNION ALL SELECT 'revenue', strftime(window_start, '%Y-%m-%d %H:00'), total_revenue FROM ({STREAM_HOURLY_REVENUE_SQL})"""
