@@ -31,7 +31,7 @@ from plateflow.schemas import SEGMENT_EXPORT_COLUMNS, TABLES, USER_SEGMENTS
 from plateflow.session import fresh_dir
 from plateflow.sources.catalog import Warehouse
 from plateflow.sources.files import read_csv, write_csv
-from plateflow.sources.jdbc import DERBY_DRIVER, count_rows, write_jdbc
+from plateflow.sources.jdbc import DERBY_DRIVER, READERS, count_rows, read_jdbc, write_jdbc
 from plateflow.sources.parquet import FILE_ORDER, read_table
 from plateflow.plans.tables import RAW_EVENTS, RAW_ORDERS, RAW_SESSIONS, RAW_USERS, loaded_orders
 
@@ -189,6 +189,24 @@ def export_tables_jdbc(warehouse: Warehouse, url: str, driver: str | None = None
     return out
 
 
+def import_database(warehouse: Warehouse, url: str, driver: str | None = None, readers: int = READERS) -> DataFrame:
+    """Copy all five tables of a relational database into the stored tables, and report how well each column is filled.
+
+    Every table is read in ranges of its key (segments: of their month) side by side. The stored tables then hold
+    exactly the database's rows, so a second run changes nothing.
+    """
+    for name, (_, key) in TABLES.items():
+        warehouse.replace(name, read_jdbc(warehouse.spark, url, name, driver, split_by=key or "segment_month", readers=readers))
+    return filled_values({name: warehouse.table(name) for name in TABLES})
+
+
+def import_database_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export to a database private to this process, as ``export_tables_jdbc_job`` does, and import it into new stored tables."""
+    url = f"jdbc:derby:memory:plateflow_{uuid.uuid4().hex[:8]};create=true"
+    export_tables_jdbc(load_all(new_warehouse(spark, "export"), root), url, DERBY_DRIVER)
+    return import_database(new_warehouse(spark, "import"), url, DERBY_DRIVER)
+
+
 def export_tables_jdbc_job(spark: SparkSession, root: str) -> DataFrame:
     """Load, then export to an in-memory Derby database private to this process.
 

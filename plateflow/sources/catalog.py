@@ -93,5 +93,10 @@ class Warehouse:
         schema, _ = TABLES[table]
         rows.select(*schema.names).write.insertInto(self.name(table))
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Store exactly ``rows``, which must not come from the table itself. A stopped run is put right by the next one."""
+        schema, _ = TABLES[table]
+        rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]).write.insertInto(self.name(table), overwrite=True)
+
     def row_counts(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
