@@ -689,3 +689,18 @@ SELECT 'active_users' AS metric, strftime(activity_date, '%Y-%m-%d') AS bucket,
 UNION ALL SELECT 'funnel_users', event_type, {_money('total_users')} FROM ({STREAM_FUNNEL_SQL})
 UNION ALL SELECT 'orders', strftime(window_start, '%Y-%m-%d %H:00'), {_money('total_orders')} FROM ({STREAM_HOURLY_REVENUE_SQL})
 UNION ALL SELECT 'revenue', strftime(window_start, '%Y-%m-%d %H:00'), total_revenue FROM ({STREAM_HOURLY_REVENUE_SQL})"""
+
+_VIEW_COLUMNS = {
+    "vw_funnel_analysis": (FUNNEL_SQL, "event_type total_users conversion_rate_pct step_drop_off_pct"),
+    "vw_dau_wau_mau": (ACTIVE_USERS_SQL, "activity_date DAU WAU MAU"),
+    "vw_retention_analysis": (WEEKLY_RETENTION_SQL, "cohort_month week_number active_users retention_rate_pct"),
+    "vw_cohort_analysis": (ORDER_COHORTS_SQL, "cohort_month order_month active_users retention_pct"),
+    "vw_user_segmentation": (USER_SEGMENTATION_SQL, "user_id city device_type channel age_bucket total_orders avg_order_value total_revenue "
+                                                    "last_order_date days_since_last_order user_segment"),
+    "vw_cart_abandonment": (CART_ABANDONMENT_SQL, "total_sessions added_to_cart reached_checkout reached_payment completed_order "
+                                                  "abandoned_sessions abandonment_rate_pct avg_abandoned_cart_value"),
+}
+
+PERSIST_METRIC_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{view}' AS view_name, '{column}' AS column_name, {i} AS ordinal, count(*) AS view_rows, count({column}) AS filled_values FROM ({statement})"
+    for view, (statement, columns) in _VIEW_COLUMNS.items() for i, column in enumerate(columns.split(), 1))

@@ -110,7 +110,7 @@ def import_csv_exports(warehouse: Warehouse, exports: Mapping[str, str]) -> Data
     """
     for table, path in exports.items():
         load_csv(warehouse, table, path)
-    return filled_values({name: warehouse.table(name) for name in TABLES})
+    return filled_values({name: warehouse.table(name) for name in TABLES}).drop("ordinal")
 
 
 def load_all(warehouse: Warehouse, root: str) -> Warehouse:
@@ -197,7 +197,7 @@ def import_database(warehouse: Warehouse, url: str, driver: str | None = None, r
     """
     for name, (_, key) in TABLES.items():
         warehouse.replace(name, read_jdbc(warehouse.spark, url, name, driver, split_by=key or "segment_month", readers=readers))
-    return filled_values({name: warehouse.table(name) for name in TABLES})
+    return filled_values({name: warehouse.table(name) for name in TABLES}).drop("ordinal")
 
 
 def import_database_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,9 @@ from pyspark.sql import types as T
 from plateflow.schemas import TABLES
 from plateflow.session import path_exists
 
+# The table that keeps the definitions of stored views.
+VIEWS = "stored_views"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -32,11 +37,15 @@ class Warehouse:
 
         Existing tables and their rows are kept. With a ``location``, each table has its own folder
         there, so another process finds the rows again by creating the tables over the same folder.
+        Views that were stored there come back, too.
         """
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         for name, (schema, _) in TABLES.items():
             self.create_table(name, schema)
+        if self.location and path_exists(self.spark, f"{self.location}/{VIEWS}"):
+            self.create_table(VIEWS, "name string, statement string")
+            self._create_views({row.name: row.statement for row in self.table(VIEWS).collect()})
         return self.columns()
 
     def create_table(self, name: str, schema: T.StructType | str, partitioned_by: str | None = None) -> None:
@@ -53,6 +62,19 @@ class Warehouse:
         if partitioned_by and self.location and path_exists(self.spark, f"{self.location}/{name}"):
             self.spark.catalog.recoverPartitions(self.name(name))
 
+    def store_views(self, statements: Mapping[str, str]) -> None:
+        """Create views and keep their definitions with the tables. A statement calls the database ``{database}``."""
+        self._create_views(statements)
+        self.create_table(VIEWS, "name string, statement string")
+        kept = {row.name: row.statement for row in self.table(VIEWS).collect()}
+        if kept != kept | dict(statements):
+            rows = self.spark.createDataFrame(list((kept | dict(statements)).items()), "name string, statement string")
+            rows.coalesce(1).write.insertInto(self.name(VIEWS), overwrite=True)
+
+    def _create_views(self, statements: Mapping[str, str]) -> None:
+        for name, statement in statements.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {statement.replace('{database}', f'`{self.database}`')}")
+
     def columns(self) -> DataFrame:
         """One row per table and column with its type and 1-based position, as the catalog has it.
 
