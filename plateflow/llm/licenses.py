@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from plateflow.llm.batches import slices, utf8
@@ -138,9 +139,19 @@ GRANT = r"(?:licensed|released|distributed|available|published|provided|made ava
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
+def short_names() -> list[tuple[str, str]]:
+    """Labels and SPDX ids, several as alternatives: names that are only meant where a text speaks of its licence."""
+    rows = [re.split(r" \| ", line, maxsplit=3) for line in FAMILIES.strip().splitlines()]
+    found = [(row[0].strip(), "|".join(name for name in row[3].strip().split("|") if not re.search(r" (?:org|com|net|co) ", f"{name} "))) for row in rows]
+    return [(label, ids) for label, ids in found if ids]
+
+
 def signature_rules() -> list[tuple[str, str, int, float, str, bool]]:
     """Every rule as ``(label, keywords, priority, confidence, signature, always counts)``, highest priority first."""
     rules = []
+    for label, ids in short_names():
+        keywords = " ".join(dict.fromkeys(name.split()[0] for name in ids.split("|")))
+        rules.append((label, keywords, 4, 0.9, rf"(?:{GRANT}|licen[cs]e )(?:{ids})(?: licen[cs]e)?", False))
     for line in FAMILIES.strip().splitlines():
         label, keyword, name, address = (x.strip() for x in re.split(r" \| ", line, maxsplit=3))
         rules += [(label, "spdx", 5, 1.0, rf"spdx license identifier (?:{address})", False),
@@ -164,6 +175,9 @@ class LicenseScanner:
             rule = (label, priority, confidence, re.compile(rf" (?:{signature})(?= )".encode()), always)
             for keyword in keywords.split():
                 self.rules.setdefault(keyword.encode(), []).append(rule)
+        # Further ids of an SPDX expression such as "MIT OR Apache-2.0". What stands before them is of any length.
+        before = "(?<=spdx license identifier (?:[a-z0-9]+ ){1,24}(?:or|and) )"
+        self.rules[b"spdx"] += [(label, 5, 1.0, regex.compile(rf" {before}(?:{ids})(?= )".encode()), False) for label, ids in short_names()]
 
     def __call__(self, text: bytes) -> tuple[int, list[dict]]:
         """The number of words, and the detections that stay, in order of priority."""

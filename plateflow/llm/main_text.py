@@ -28,7 +28,8 @@ BLOCK_TAGS = set("""address article aside blockquote body caption center dd deta
     footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td
     tfoot th thead tr ul""".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-SIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
+SIDE_TAGS = {"nav", "footer", "aside", "menu", "dialog", "head"}
+HEADING_NAME = re.compile(r"(?:header|masthead)(?:[-_]\w+)*", re.I)
 # Names of classes, ids and roles that mark side parts of a page, alone or with a plain suffix.
 SIDE_NAME = re.compile(
     r"(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|"
@@ -63,6 +64,8 @@ LABELLED = np.array([
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """The text blocks of a page in order: text, words, words in links, in a side part, in an article."""
     blocks, parts, links, at, in_link = [], [], [], 0, 0
+    # The place of the outermost open form in the stack, and which blocks are in one.
+    form, in_form = 0, []
     # Open elements as (name, in a side part, in an article).
     stack = [("", False, False)]
     # Where in the stack the open elements of each name are.
@@ -80,6 +83,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         if words:
             linked = len(html.unescape(" ".join(links)).split()) if links else 0
             blocks.append((" ".join(words), len(words), min(linked, len(words)), *stack[-1][1:]))
+            in_form.append(form > 0)
         parts.clear()
         links.clear()
 
@@ -105,16 +109,28 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 for inner, _, _ in stack[first:]:
                     places[inner].pop()
                 del stack[first:]
+                form = form if form < first else 0
         elif name in BLOCK_TAGS and name not in ("p", "li", "td", "tr", "th", "dd", "dt", "option") or " " in (m[4] or m[7] or ""):
             _, side, main = stack[-1]
             names = [] if name in ("html", "body") else [w for x in NAMES.findall(m[4] or m[7] or "") for w in "".join(x).split()]
-            side = side or name in SIDE_TAGS or name == "header" and not main or any(map(SIDE_NAME.fullmatch, names))
-            main = main or name in ("article", "main") or any(map(MAIN_NAME.fullmatch, names))
+            # Inside an article, a header holds its heading. An article that is named as such stays one, whatever else it is named.
+            named = any(map(MAIN_NAME.fullmatch, names))
+            apart = any(SIDE_NAME.fullmatch(x) and not (main and HEADING_NAME.fullmatch(x)) for x in names) and not (named and name in ("article", "main"))
+            side = side or name in SIDE_TAGS or name == "header" and not main or apart
+            main = main or name in ("article", "main") or named
+            if name == "form" and not form:
+                form = len(stack)
             places[name].append(len(stack))
             stack.append((name, side, main))
     add(page[at:])
     close()
-    return blocks
+    # A form is a side part, unless it is wrapped around the page: then most words are in it.
+    words = [0, 0]
+    for inside, block in zip(in_form, blocks):
+        words[inside] += block[1] * (not block[3])
+    if words[1] > words[0]:
+        return blocks
+    return [(*block[:3], block[3] or inside, block[4]) for inside, block in zip(in_form, blocks)]
 
 
 def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
