@@ -106,11 +106,11 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pieces_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every document's SentencePiece ids and of the text they decode to, and the source bytes they cover."""
+    """Digests of every document's SentencePiece ids and of the text they decode to, and the source byte at which each piece ends."""
     coded = encode_pieces(table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"), F.element_at("ends", -1).alias("source_bytes"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"), F.col("ends").alias("piece_ends"))
 
 
 def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,12 +21,13 @@ from plateflow.llm.batches import slices
 from plateflow.llm.trees import grow_forest, tree_scores
 
 # Assigned values in double, single or no quotes, then plain runs. An unquoted value goes on over a sign that could also
-# end it, unless white space, a quote, a tag or another name follows.
+# end it, unless white space, a quote, a tag or another name follows. Last, passwords in addresses.
 CANDIDATE = re.compile(
     r"(?<=[:=])(?!(?<=:)//)[ \t]*+(?![A-Za-z][\w+.-]*+://|[\[({]++[\"']?[A-Za-z_][\w.-]*+[\"']?[:=])"
     r"(?:\"([^\s\"]{6,}+)|'([^\s']{6,}+)"
     r"|(?![\"'])([^\s\"',;&<]*+(?:(?:[,;&<]|[\"'](?=\w))(?![\s\"']|\Z|/?[A-Za-z_][\w.-]*+[=:>])[^\s\"',;&<]*+)*+))"
-    r"|(?<![A-Za-z0-9_+/-])[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+={0,2}")
+    r"|(?<![A-Za-z0-9_+/-])[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+={0,2}"
+    r"|://[^\s:/@]*+:([^\s/@]{6,}+)(?=@)")
 BRACKETS = ("()", "[]", "{}", "<>")
 REDACTED = "<secret>"
 
@@ -96,6 +97,11 @@ def labelled_findings(each: int = 60, seed: int = 3) -> tuple[list[tuple[str, st
         rows += [((value, assigned(SECRET_NAMES), draw.choice(["docs/setup.md", "tests/test_login.py", "README", ""])), 0)
                  for value in (words(3, "_"), "your_" + words(2, "_") + "_here", "x" * draw.randint(8, 30), "EXAMPLE" + words(2, "").upper(), words(1, "") + "123", "None,", "string")]
         rows += [((words(2, ""), assigned(HARMLESS_NAMES + WORDS), path()), 0) for _ in range(4)]
+        # Prose after a colon, in words that no list has, and passwords in addresses.
+        rows += [(("".join(run("bcdfghlmnprstvw", 1) + run("aeiou", 1) + run("lmnrstw", draw.randint(0, 1)) for _ in range(draw.randint(2, 4))), plain() + draw.choice(SECRET_NAMES) + ": ", path()), 0)
+                 for _ in range(6)]
+        rows += [((run(letters, draw.randint(8, 20)), f"{plain()}{draw.choice(['postgres', 'https', 'redis', 'mysql'])}://{words(1, '')}:", path()), 1) for letters in (mixed, mixed + "!$%&*_")]
+        rows += [((words(1, "").capitalize() + run("0123456789", 3) + run(mixed, 4), f"postgres://{words(1, '')}:", path()), 1)]
     return [r[0] for r in rows], [r[1] for r in rows]
 
 
