@@ -704,3 +704,45 @@ _VIEW_COLUMNS = {
 PERSIST_METRIC_VIEWS_SQL = " UNION ALL ".join(
     f"SELECT '{view}' AS view_name, '{column}' AS column_name, {i} AS ordinal, count(*) AS view_rows, count({column}) AS filled_values FROM ({statement})"
     for view, (statement, columns) in _VIEW_COLUMNS.items() for i, column in enumerate(columns.split(), 1))
+
+_PROFILE = "signup_date, city, device_type, channel, age_bucket"
+
+USER_PROFILE_HISTORY_SQL = f"""
+WITH typed AS (
+  SELECT user_id, signup_date, {_clean('city')} AS city, {_clean('device_type')} AS device_type, {_clean('channel')} AS channel,
+         {_clean('age_bucket')} AS age_bucket, row_number() OVER () AS rn
+  FROM app_users),
+compared AS (
+  SELECT *, row({_PROFILE}) AS profile, lag(row({_PROFILE})) OVER w AS before, row_number() OVER w AS k
+  FROM typed WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY rn))
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY rn) AS INTEGER) AS version, {_PROFILE},
+       row_number() OVER (PARTITION BY user_id ORDER BY rn DESC) = 1 AS is_current
+FROM compared WHERE k = 1 OR profile IS DISTINCT FROM before"""
+
+RECOMMEND_RESTAURANTS_SQL = _with(LOADED_ORDERS_CTE, """
+b AS (SELECT DISTINCT user_id, restaurant_id FROM orders WHERE user_id IS NOT NULL AND restaurant_id IS NOT NULL),
+n AS (SELECT restaurant_id, count(*) AS buyers FROM b GROUP BY 1),
+both_of AS (SELECT x.restaurant_id AS r, y.restaurant_id AS s, count(*) AS both_buyers
+            FROM b x JOIN b y ON x.user_id = y.user_id AND x.restaurant_id <> y.restaurant_id GROUP BY 1, 2),
+likeness AS (SELECT r, s, CAST(both_buyers AS DOUBLE) / (p.buyers + q.buyers - both_buyers) AS v
+             FROM both_of JOIN n p ON p.restaurant_id = r JOIN n q ON q.restaurant_id = s),
+reasons AS (SELECT user_id, s, r, v, row_number() OVER (PARTITION BY user_id, s ORDER BY v DESC, r) AS k
+            FROM b JOIN likeness ON r = restaurant_id),
+placed AS (SELECT user_id, s, r, v, row_number() OVER (PARTITION BY user_id ORDER BY v DESC, s) AS place
+           FROM reasons WHERE k = 1 AND NOT EXISTS (SELECT 1 FROM b WHERE b.user_id = reasons.user_id AND b.restaurant_id = s))""") + """
+SELECT user_id, CAST(place AS INTEGER) AS rank, s AS restaurant_id, r AS because_of, v AS similarity FROM placed WHERE place <= 5"""
+
+_TEST_ACCOUNT = "'U000000001'"
+
+ERASE_USERS_SQL = f"""
+WITH users AS ({LOAD_USERS_SQL}), sessions AS ({LOAD_SESSIONS_SQL}), events AS ({LOAD_EVENTS_SQL}), orders AS ({LOAD_ORDERS_SQL}),
+segments AS ({LOAD_USER_SEGMENTS_SQL}),
+theirs AS (SELECT session_id FROM sessions WHERE user_id = {_TEST_ACCOUNT} UNION SELECT session_id FROM events WHERE user_id = {_TEST_ACCOUNT}
+           UNION SELECT session_id FROM orders WHERE user_id = {_TEST_ACCOUNT}),
+marked AS (
+  SELECT 'users' AS table_name, user_id = {_TEST_ACCOUNT} AS gone FROM users
+  UNION ALL SELECT 'orders', user_id = {_TEST_ACCOUNT} FROM orders
+  UNION ALL SELECT 'user_segments', user_id = {_TEST_ACCOUNT} FROM segments
+  UNION ALL SELECT 'sessions', user_id = {_TEST_ACCOUNT} OR (user_id IS NULL AND session_id IN (SELECT session_id FROM theirs WHERE session_id IS NOT NULL)) FROM sessions
+  UNION ALL SELECT 'events', user_id = {_TEST_ACCOUNT} OR (user_id IS NULL AND session_id IN (SELECT session_id FROM theirs WHERE session_id IS NOT NULL)) FROM events)
+SELECT table_name, count(*) FILTER (gone) AS erased_rows, count(*) FILTER (gone IS NOT true) AS kept_rows FROM marked GROUP BY 1"""

@@ -19,12 +19,14 @@ from plateflow.operators import (
     activity,
     approx,
     derive,
+    forecast,
     funnel,
     models,
     quality,
     retention,
     revenue,
     segments,
+    suggestions,
     visits,
 )
 from plateflow.plans.tables import (
@@ -41,6 +43,8 @@ REPORT_DATE = dt.date(2024, 6, 30)
 SEGMENT_START = dt.date(2024, 1, 1)
 # Last day of history the churn model may read; it predicts the 60 days after.
 CHURN_CUTOFF = dt.date(2024, 4, 30)
+# Last day of orders the forecast may read.
+FORECAST_CUTOFF = dt.date(2024, 5, 31)
 
 
 # Funnels
@@ -381,3 +385,14 @@ def growth_accounting_report(spark: SparkSession, root: str) -> DataFrame:
 
 def session_paths_report(spark: SparkSession, root: str) -> DataFrame:
     return funnel.session_paths(loaded_events(spark, root, columns=["event_id", "session_id", "event_timestamp", "event_type"]))
+
+
+# Planning and suggestions
+
+
+def forecast_city_orders_report(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_city_orders(loaded_orders(spark, root, columns=["order_id", "city", "order_date"]), FORECAST_CUTOFF)
+
+
+def recommend_restaurants_report(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.recommend_restaurants(loaded_orders(spark, root, unique=False, columns=["user_id", "restaurant_id"]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from plateflow.plans import expected_sql as sql
-from plateflow.plans import jobs
+from plateflow.plans import erasure, jobs
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -72,6 +72,8 @@ CASES = {
     "open_carts": (jobs.open_carts_report, sql.OPEN_CARTS_SQL),
     "growth_accounting": (jobs.growth_accounting_report, sql.GROWTH_ACCOUNTING_SQL),
     "session_paths": (jobs.session_paths_report, sql.SESSION_PATHS_SQL),
+    "recommend_restaurants": (jobs.recommend_restaurants_report, sql.RECOMMEND_RESTAURANTS_SQL),
+    "erase_test_accounts": (erasure.erase_test_accounts_job, sql.ERASE_USERS_SQL),
     "rfm_scores": (jobs.rfm_scores_report, sql.RFM_SCORES_SQL),
 }
 
