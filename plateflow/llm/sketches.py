@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,25 +99,32 @@ def in_order(spark: SparkSession, docs: DataFrame, key: str, text: str) -> DataF
 
     Returns ``run``, ``guest``, ``key`` and ``text``. Each run ends with a guest: the first row of the next run
     (after the last run: of the first), so that every row finds its successor in its own partition. Only keys
-    go to the driver: one for each run, and there are a few runs per shuffle partition.
+    go to the driver: one for each run, and there are a few runs per shuffle partition. They return to the tasks as
+    broadcast arrays, in which each key is looked up by halving, so the plan stays the same however many there are.
     """
     order = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))
     keys = docs.select(order.alias("key"))
     runs = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = sorted({int(b) for b in keys.stat.approxQuantile("key", [i / runs for i in range(1, runs)], 0.25 / runs)})
-    # The run of a key is the number of bounds up to it, found in two steps: among every 64th bound, then in between.
-    steps = [bounds[i:i + 64] for i in range(0, len(bounds), 64)]
-    longs = lambda values: F.array(*map(F.lit, values)).cast("array<bigint>")
-    below = lambda values, x: F.size(F.filter(values, lambda b: b <= x))
-    step = below(longs([s[0] for s in steps]), F.col("key"))
-    run = F.when(step == 0, 0).otherwise((step - 1) * 64 + below(F.element_at(F.array(*map(longs, steps)), F.greatest(step, F.lit(1))), F.col("key"))) if steps else F.lit(0)
-    firsts = sorted(tuple(r) for r in keys.select(run.alias("run"), "key").groupBy("run").agg(F.min("key")).collect())
-    guest_of = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    numbers, hosts = longs(guest_of), longs(guest_of.values())
+    bounds = spark.sparkContext.broadcast(np.unique(np.array(keys.stat.approxQuantile("key", [i / runs for i in range(1, runs)], 0.25 / runs), np.float64).astype(np.int64)))
+
+    @F.pandas_udf("long")
+    def run_of(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds.value, values.to_numpy(), side="right"))
+
+    firsts = sorted(tuple(r) for r in keys.select(run_of("key").alias("run"), "key").groupBy("run").agg(F.min("key")).collect())
+    hosts = spark.sparkContext.broadcast((np.array([first for _, first in firsts], np.int64), np.array([firsts[i - 1][0] for i in range(len(firsts))], np.int64)))
+
+    @F.pandas_udf("long")
+    def host_of(values: pd.Series) -> pd.Series:
+        """The run before, for the first key of a run; -1 for all other keys."""
+        first, host = hosts.value
+        at = np.searchsorted(first, values.to_numpy(), side="right") - 1
+        return pd.Series(np.where(first[at] == values.to_numpy(), host[at], -1))
+
     rows = docs.select(order.alias("key"), F.col(key).alias("name"), F.coalesce(text, F.lit("")).alias("text"))
-    host = F.element_at(hosts, F.greatest(F.array_position(numbers, F.col("key")), F.lit(1)).cast("int"))
-    places = F.when(F.array_contains(numbers, F.col("key")), F.array(F.struct(run.cast("long").alias("run"), F.lit(0).alias("guest")), F.struct(host.alias("run"), F.lit(1).alias("guest"))))
-    return (rows.withColumn("place", F.explode(F.coalesce(places, F.array(F.struct(run.cast("long").alias("run"), F.lit(0).alias("guest"))))))
+    place = lambda run, guest: F.struct(F.col(run).alias("run"), F.lit(guest).alias("guest"))
+    return (rows.withColumn("own", run_of("key")).withColumn("host", host_of("key"))
+            .withColumn("place", F.explode(F.when(F.col("host") < 0, F.array(place("own", 0))).otherwise(F.array(place("own", 0), place("host", 1)))))
             .select("place.run", "place.guest", "key", "name", "text")
             .repartition("run").sortWithinPartitions("run", "guest", "key", F.xxhash64("text")))
 
