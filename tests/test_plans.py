@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from plateflow.plans import jobs
+from plateflow.plans import jobs, loads
+from plateflow.schemas import EVENTS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "MapInArrow")
@@ -51,3 +54,19 @@ def test_conversion_by_device_joins_deduplicated_sides(spark, data_dir):
     join_at = optimized.index("Join LeftOuter")
     below = optimized[join_at:]
     assert below.count("Aggregate") >= 2
+
+
+def test_loading_events_shuffles_whole_rows_once(spark, monkeypatch):
+    """The aggregate that merges copies leaves rows where the join with stored keys needs them."""
+    warehouse = loads.new_warehouse(spark, "load_plan")
+    plans = []
+    insert = DataFrameWriter.insertInto
+    monkeypatch.setattr(DataFrameWriter, "insertInto", lambda self, *args, **more: (plans.append(plan_text(self._df)), insert(self, *args, **more)))
+    raw = spark.createDataFrame([(i, *[None] * (len(EVENTS) - 1)) for i in range(9)], ", ".join(f"{f.name} {'string' if f.name == 'cart_value' else f.dataType.simpleString()}" for f in EVENTS))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loads.load_events(warehouse, raw.repartition(2, F.rand()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans[0].count("Exchange hashpartitioning(event_id") == 2  # the rows, and the stored keys
