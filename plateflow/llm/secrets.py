@@ -2,20 +2,24 @@
 
 Candidates are long runs of mixed characters, and values assigned to a name such as ``password``. The forest
 judges each by its length and kinds of characters, by how usual its character transitions are in ordinary
-words, by how much of it dictionary words cover, and by the words and the path around it. It is trained on
-labelled findings drawn by fixed rules, so that it is the same in every run.
+words, by how much of it dictionary words cover, and by the words and the path around it. Dictionary and transitions
+are learned from the documents themselves. The forest is trained on labelled findings drawn by fixed rules, so that
+the same documents always give the same one.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
-from functools import cache
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plateflow.llm.batches import slices
 from plateflow.llm.trees import grow_forest, tree_scores
@@ -33,27 +37,68 @@ REDACTED = "<secret>"
 
 SECRET_NAMES = "password passwd pwd secret token apikey api_key api-key access_key accesskey private_key auth authorization bearer credential credentials passphrase client_secret key".split()
 HARMLESS_NAMES = "commit sha sha1 sha256 md5 checksum hash digest revision rev build version uuid guid id isbn phone tel order invoice card account etag blob tree example sample dummy placeholder file image url path".split()
+# Words that the labelled findings are made of. They belong to every dictionary, however few documents there are.
 WORDS = """the and for that with this from have not are was you your will can all one about which when there their time
     would other into more some could them than then only also after first new any work user name test data file path home page
     image index main config default value type list item code text time date year public static string change example sample
     dummy placeholder insert here enter your password secret token admin server client local host service system model
     report table column number order food city street house water light north south east west summer winter release version
     build master branch feature update install package module python java script style""".split()
-WORD_RUN = re.compile("|".join(sorted({w for w in WORDS if len(w) > 2}, key=lambda w: (-len(w), w))))
 NEARBY = re.compile(r"[a-z_-]+[0-9]*")
+WORD = re.compile(r"\b[a-z]{3,20}\b")
 
+# The dictionary holds the words that most documents have, so its size does not grow with the corpus. Shorter words
+# than SHORTEST are left out of it, as they turn up in random letters.
+DICTIONARY, SHORTEST = 10_000, 4
+# Distinct words that a task counts before it passes them on.
+COUNTED = 200_000
 
-@cache
-def usual_steps() -> np.ndarray:
-    """Log chances of one letter following another in ordinary words; anything else is rare."""
-    counts = np.full((128, 128), 0.02)
-    for word in WORDS:
+
+class SecretModel(NamedTuple):
+    words: frozenset[str]
+    steps: np.ndarray
+    forest: tuple[np.ndarray, ...]
+
+
+def common_words(docs: DataFrame, text: str = "text", most: int = DICTIONARY) -> dict[str, int]:
+    """The ``most`` words that most documents hold, with the number of those documents; ties by the word.
+
+    All whole texts are counted. Words are counted in each task before they are shuffled.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        passed_on = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        for batch in slices(batches, text):
+            for value in batch.column(text).to_pylist():
+                counts.update(set(map(itemgetter(0), WORD.finditer(value.lower()))) if value else ())
+            if len(counts) > COUNTED:
+                yield passed_on()
+                counts.clear()
+        yield passed_on()
+
+    counted = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return {row.word: row.n for row in counted.orderBy(F.desc("n"), "word").limit(most).collect()}
+
+
+def usual_steps(words: Mapping[str, int]) -> np.ndarray:
+    """Log chances of one letter following another in the words; anything else is rare."""
+    counts = np.zeros((128, 128))
+    for word, n in words.items():
         for a, b in zip(word, word[1:]):
-            counts[ord(a), ord(b)] += 1
-    return np.log(counts / counts.sum(1, keepdims=True))
+            counts[ord(a), ord(b)] += n
+    return np.log(counts / np.maximum(counts.sum(1, keepdims=True), 1) + 0.001)
+
+
+def covered(value: str, words: frozenset[str]) -> int:
+    """Characters of ``value`` that words cover, taking the longest word at each place from the left."""
+    at = total = 0
+    while at <= len(value) - SHORTEST:
+        n = next((n for n in range(min(20, len(value) - at), SHORTEST - 1, -1) if value[at:at + n] in words), 0)
+        at, total = at + (n or 1), total + n
+    return total
 
 
-def describe(value: str, before: str, path: str) -> list[float]:
+def describe(value: str, before: str, path: str, words: frozenset[str], steps: np.ndarray) -> list[float]:
     """The features of one candidate, given the text just before it and the path of its document."""
     n, low = len(value), value.lower()
     codes = np.frombuffer(low.encode("ascii", "replace"), np.uint8)
@@ -62,8 +107,8 @@ def describe(value: str, before: str, path: str) -> list[float]:
     switches = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
     joined = " ".join(names)
     return [min(n, 200), digits / n, upper / n, switches / n, len(set(value)) / min(n, 40),
-            float(usual_steps()[codes[:-1], codes[1:]].mean()) if n > 1 else 0.0,
-            sum(map(len, WORD_RUN.findall(low))) / n,
+            float(steps[codes[:-1], codes[1:]].mean()) if n > 1 else 0.0,
+            covered(low, words) / n,
             float(any(w in joined for w in SECRET_NAMES)), float(any(w in HARMLESS_NAMES for w in names)),
             float(before.rstrip(" \t\"'").endswith(("=", ":"))), sum(c in "-_/+." for c in value) / n,
             float(bool(re.match(r"AKIA|ASIA|gh[pousr]_|xox[abp]-|sk_|sk-|AIza|eyJ|glpat-", value))),
@@ -105,10 +150,12 @@ def labelled_findings(each: int = 60, seed: int = 3) -> tuple[list[tuple[str, st
     return [r[0] for r in rows], [r[1] for r in rows]
 
 
-@cache
-def secret_forest() -> tuple[np.ndarray, ...]:
+def fit_secrets(docs: DataFrame, text: str = "text") -> SecretModel:
+    """Learn the dictionary and the usual transitions from all documents, and the forest from labelled findings."""
+    found = Counter(common_words(docs, text)) + Counter(WORDS)
+    words, steps = frozenset(w for w in found if len(w) >= SHORTEST), usual_steps(found)
     findings, labels = labelled_findings()
-    return tuple(grow_forest(np.array([describe(*f) for f in findings]), np.array(labels, float), trees=25, depth=9))
+    return SecretModel(words, steps, tuple(grow_forest(np.array([describe(*f, words, steps) for f in findings]), np.array(labels, float), trees=25, depth=9)))
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
@@ -124,11 +171,11 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
-def judge(texts: list[str | None], paths: list[str | None], forest: list[np.ndarray]) -> list[list[tuple[int, int, float]]]:
+def judge(texts: list[str | None], paths: list[str | None], model: SecretModel) -> list[list[tuple[int, int, float]]]:
     """Start, end and score of all candidates of each text."""
     spans = [list(candidates(t)) if t else [] for t in texts]
-    rows = [describe(t[a:b], t[max(0, a - 60):a], p or "") for t, p, some in zip(texts, paths, spans) for a, b in some]
-    scores = iter(tree_scores(forest, np.array(rows)).tolist() if rows else ())
+    rows = [describe(t[a:b], t[max(0, a - 60):a], p or "", model.words, model.steps) for t, p, some in zip(texts, paths, spans) for a, b in some]
+    scores = iter(tree_scores(list(model.forest), np.array(rows)).tolist() if rows else ())
     return [[(a, b, next(scores)) for a, b in some] for some in spans]
 
 
@@ -142,13 +189,13 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path:
     A null or empty text has no candidates. Repeated rows and null keys are kept; an empty table gives no rows.
     Other columns are not read.
     """
-    forest = list(secret_forest())
+    model = fit_secrets(docs, text)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()), ("score", pa.float64())]))
         for batch in slices(batches, text):
             texts = batch.column(text).to_pylist()
-            found = judge(texts, batch.column(path).to_pylist() if path else [None] * len(texts), forest)
+            found = judge(texts, batch.column(path).to_pylist() if path else [None] * len(texts), model)
             kept = [[{"start": a, "end": b, "value": t[a:b], "score": s} for a, b, s in some if s >= least] for t, some in zip(texts, found)]
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(map(len, found), pa.int32()), pa.array(kept, shape)], [key, "candidates", "secrets"])
 
@@ -161,9 +208,9 @@ def redact_secrets(docs: DataFrame, text: str = "text", length: str | None = Non
     """All rows and columns of ``docs``, with every secret in ``text`` replaced by ``<secret>``.
 
     ``length`` names a column that holds the number of characters of the text, which is set anew where the
-    text changes. Null texts stay null.
+    text changes. Null texts stay null and empty ones empty. Repeated rows are kept; an empty table gives no rows.
     """
-    forest = list(secret_forest())
+    model = fit_secrets(docs, text)
 
     def clean(text_value: str, spans: list[tuple[int, int, float]]) -> str:
         parts, at = [], 0
@@ -176,7 +223,7 @@ def redact_secrets(docs: DataFrame, text: str = "text", length: str | None = Non
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             texts = batch.column(text).to_pylist()
-            found = judge(texts, batch.column(path).to_pylist() if path else [None] * len(texts), forest)
+            found = judge(texts, batch.column(path).to_pylist() if path else [None] * len(texts), model)
             new = [clean(t, some) if some else t for t, some in zip(texts, found)]
             columns = {name: batch.column(name) for name in batch.schema.names}
             columns[text] = pa.array(new, batch.schema.field(text).type)

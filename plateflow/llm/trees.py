@@ -30,7 +30,8 @@ def grow_tree(x: np.ndarray, y: np.ndarray, depth: int, least: int = 1, features
             cost[(value[1:] == value[:-1]) | (left < least) | (right < least)] = np.inf
             at = int(cost.argmin())
             if cost[at] < best[0]:
-                best = (cost[at], column, (value[at] + value[at + 1]) / 2)
+                middle = (value[at] + value[at + 1]) / 2
+                best = (cost[at], column, middle if middle < value[at + 1] else value[at])  # neighbouring floats have none between
         if best[1] is not None:
             low = x[rows, best[1]] <= best[2]
             nodes[here][:2] = best[1], best[2]
