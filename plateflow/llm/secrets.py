@@ -50,6 +50,9 @@ WORD = re.compile(r"\b[a-z]{3,20}\b")
 # The dictionary holds the words that most documents have, so its size does not grow with the corpus. Shorter words
 # than SHORTEST are left out of it, as they turn up in random letters.
 DICTIONARY, SHORTEST = 10_000, 4
+# Words found in no more than one document in RARE stay out of it. That bounds what reaches the driver: if documents have
+# 200 different words on average, 200 * RARE words are left at most, whatever the size of the corpus.
+RARE = 10_000
 # Distinct words that a task counts before it passes them on.
 COUNTED = 200_000
 
@@ -63,7 +66,8 @@ class SecretModel(NamedTuple):
 def common_words(docs: DataFrame, text: str = "text", most: int = DICTIONARY) -> dict[str, int]:
     """The ``most`` words that most documents hold, with the number of those documents; ties by the word.
 
-    All whole texts are counted. Words are counted in each task before they are shuffled.
+    All whole texts are counted. Words are counted in each task before they are shuffled. Words that no more than one
+    document in ``RARE`` holds are left out.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -77,6 +81,7 @@ def common_words(docs: DataFrame, text: str = "text", most: int = DICTIONARY) ->
         yield passed_on()
 
     counted = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = counted.filter(F.col("n") > docs.count() // RARE)
     return {row.word: row.n for row in counted.orderBy(F.desc("n"), "word").limit(most).collect()}
 
 
