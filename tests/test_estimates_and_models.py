@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from plateflow.operators import models
 from plateflow.plans import jobs
 from plateflow.plans.tables import loaded_events, loaded_orders, loaded_users
 
@@ -114,6 +115,18 @@ def test_rfm_clusters_label_every_buyer_once(spark, root):
     assert means[0] == min(means)
 
 
+def test_rfm_clusters_train_on_stored_figures(spark, monkeypatch):
+    """K-means reads its input many times, so no pass may join or sort the orders again."""
+    plans = []
+    fit = models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), fit(self, rows))[1])
+    users = spark.range(40).select(F.format_string("U%03d", "id").alias("user_id"))
+    orders = spark.range(200).select(F.col("id").cast("string").alias("order_id"), F.format_string("U%03d", F.col("id") % 50).alias("user_id"),
+                                     (F.col("id") % 97 + 1).cast("decimal(18,2)").alias("order_value"), F.lit(dt.date(2024, 5, 1)).alias("order_date"))
+    assert models.rfm_clusters(users, orders).count() == 40
+    assert len(plans) == 1 and not any(step in plans[0] for step in ("Join", "Exchange", "Aggregate"))
+
+
 def test_rfm_scores_are_equal_fifths(spark, root):
     scores = jobs.rfm_scores_report(spark, root).collect()
     n = len(scores)
