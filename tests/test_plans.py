@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from plateflow.operators.loading import first_per_key
 from plateflow.plans import jobs, loads
 from plateflow.schemas import EVENTS
 
@@ -70,3 +71,11 @@ def test_loading_events_shuffles_whole_rows_once(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plans[0].count("Exchange hashpartitioning(event_id") == 2  # the rows, and the stored keys
+
+
+def test_rows_are_dealt_out_before_copies_are_merged(spark):
+    """Merging whole rows sorts them; where they are read, that would hold a whole file split in memory."""
+    rows = spark.range(9).select(F.col("id").alias("event_id"), F.col("id").cast("string").alias("city"))
+    plan = plan_text(first_per_key(rows, "event_id", copies=False))
+    below = plan[plan.index("Exchange hashpartitioning(event_id"):]
+    assert "Aggregate" in plan and "Aggregate" not in below and "Sort" not in below
