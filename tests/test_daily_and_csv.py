@@ -165,3 +165,11 @@ def test_rejected_values_name_their_reason(spark):
         ("app_users", "u1", "signup_date", "2024-03-02", "conflict"), ("app_users", "u1", "city", "Pune", "conflict"),
         ("app_events", "2", "cart_value", "", "unreadable"), ("app_events", "3", "cart_value", "1,200", "unreadable"),
         ("food_orders", "o2", "is_first_order", "yes", "unreadable")}
+
+
+def test_compressed_export_reads_back_the_same(spark, tmp_path):
+    rows = [("U1", DAY, 'a, "b"\nc ', None, " x", "18-24"), ("U2", None, "é", "web", None, None)]
+    users = spark.createDataFrame(rows, USERS)
+    path = write_csv(users, f"{tmp_path}/users", compression="gzip")
+    assert all(name.endswith(".csv.gz") for name in os.listdir(path) if name.startswith("part-"))
+    assert sorted(map(tuple, read_csv(spark, path, USERS).collect())) == rows
