@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plateflow.operators.loading import first_per_key
+from plateflow.operators.suggestions import recommend_restaurants
 from plateflow.plans import jobs, loads
 from plateflow.schemas import EVENTS
 
@@ -79,3 +80,11 @@ def test_rows_are_dealt_out_before_copies_are_merged(spark):
     plan = plan_text(first_per_key(rows, "event_id", copies=False))
     below = plan[plan.index("Exchange hashpartitioning(event_id"):]
     assert "Aggregate" in plan and "Aggregate" not in below and "Sort" not in below
+
+
+def test_suggestions_are_merged_after_the_shuffle_by_buyer(spark):
+    """Merging suggestions sorts them, and one task may make far more of them than it reads."""
+    orders = spark.createDataFrame([("a", "r1"), ("a", "r2"), ("b", "r2")], "user_id string, restaurant_id string")
+    plan = plan_text(recommend_restaurants(orders))
+    first = plan.index("Exchange hashpartitioning(user_id")
+    assert "Aggregate" in plan[:first] and "Union" in plan[first:].splitlines()[1]
