@@ -2,7 +2,8 @@
 
 Bradley-Terry: the chance that one document is preferred to another is the logistic function of the
 difference of their scores, and a score is linear in simple features of the whole text. The weights are
-fitted on pairs of a good and a bad document. The bar between good and bad is the quantile of the scores
+fitted on all pairs of a good and a bad document. How a document fares against all of the other label depends
+only on how their scores are spread, so pairs are never listed: sums per bin of the score stand for them. The bar between good and bad is the quantile of the scores
 that leaves as large a share below as there are bad documents.
 """
 
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.batches import slices, utf8
-from plateflow.llm.samples import hash_bound
+from plateflow.session import ensure_checkpoint_dir
 
-# At most about this many labelled documents are used to fit, chosen by a hash of their key.
-SAMPLE = 20_000
-PAIRS = 40_000
+# Scores are told apart by bins of this width while fitting, and the outer bins take the rest.
+BINS, WIDTH = 256, 0.125
+
+# Newton steps at most.
+STEPS = 25
 
 # Kinds of bytes whose share of a text is a feature: capitals, digits, line ends, then signs.
 KINDS = [range(65, 91), range(48, 58), [10], b".,;:", b"!?", b"|", b"#$%&*+<=>@\\^_`~{}[]/", b"-'\"()", [0, *range(1, 9), *range(14, 32), 127]]
@@ -54,50 +57,80 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def fit_preferences(x: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> QualityModel:
-    """Fit on feature rows ``x`` with labels ``good``. Without both labels every text scores 0.5."""
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    weights = np.zeros(x.shape[1])
-    if not len(better) or not len(worse):
-        return QualityModel(weights, 0.0)
-    random = np.random.default_rng(1)
-    gap = x[random.choice(better, PAIRS)] - x[random.choice(worse, PAIRS)]
-    for _ in range(25):  # Newton steps on the mean logistic loss
-        p = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ (p - 1) / PAIRS + penalty * weights
-        bend = (gap.T * (p * (1 - p))) @ gap / PAIRS + penalty * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    scores = np.sort(x @ weights)
-    return QualityModel(weights, float(scores[len(worse) - 1:len(worse) + 1].mean()))
+def pair_sums(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per label and bin of the score: the number of documents, and the sums of 1, x and their products."""
+    sums = np.zeros((2, BINS, x.shape[1] + 1, x.shape[1] + 1))
+    score = x @ weights
+    place = np.clip((score / WIDTH + BINS / 2).astype(int), 0, BINS - 1) + BINS * good
+    rows = np.column_stack([np.ones(len(x)), x])
+    order = np.argsort(place, kind="stable")
+    places, starts = np.unique(place[order], return_index=True)
+    for at, some in zip(places, np.split(rows[order], starts[1:])):
+        sums[at // BINS, at % BINS] = some.T @ some
+    return sums
+
+
+def newton_step(sums: np.ndarray, weights: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """The step that lowers the mean logistic loss over all pairs of a good and a bad document.
+
+    Documents of one bin share its mean score; their features count one by one.
+    """
+    count, total, products = sums[:, :, 0, 0], sums[:, :, 0, 1:], sums[:, :, 1:, 1:]
+    score = total @ weights / np.maximum(count, 1)
+    p = 1 / (1 + np.exp(-np.clip(score[1][:, None] - score[0][None, :], -30, 30)))
+    miss, bend, pairs = 1 - p, p * (1 - p), count[0].sum() * count[1].sum()
+    slope = ((miss.T @ count[1]) @ total[0] - (miss @ count[0]) @ total[1]) / pairs + penalty * weights
+    crossed = total[1].T @ bend @ total[0]
+    curve = np.tensordot(bend @ count[0], products[1], 1) + np.tensordot(bend.T @ count[1], products[0], 1) - crossed - crossed.T
+    return np.linalg.solve(curve / pairs + penalty * np.eye(len(weights)), slope)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
-                label: str = "quality", sample: int = SAMPLE) -> QualityModel:
-    """Fit on the labelled documents for which ``learn`` (an expression on the key) holds.
+                label: str = "quality") -> QualityModel:
+    """Fit on all labelled documents for which ``learn`` (an expression on the key) holds.
 
-    ``labels`` holds the key and a 0/1 column; null labels and keys are left out. Of more than ``sample``
-    labels, about that many are used.
+    ``labels`` holds the key and a 0/1 column; null labels and keys are left out. The features are stored once,
+    and every step of the fit adds them up where they are. Without both labels every text scores 0.5.
     """
-    marked = labels.where(learn & F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.min(label).alias("good"))
-    marked = marked.where(F.xxhash64(key) <= hash_bound(marked.count(), sample))
+    ensure_checkpoint_dir(docs.sparkSession)
+    marked = labels.where(learn & F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.min(label).cast("int").alias("good"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             rows = [text_features(t).tolist() for t in utf8(batch.column(text))]
-            yield pa.RecordBatch.from_arrays([batch.column(key), batch.column("good"), pa.array(rows, pa.list_(pa.float64()))],
-                                             [key, "good", "x"])
-
-    kinds = {c: marked.schema[c].dataType.simpleString() for c in (key, "good")}
-    # The sample is small by its bound, so it goes to the documents and not they to it.
-    found = (docs.select(key, text).join(F.broadcast(marked), key)
-             .mapInArrow(measure, f"`{key}` {kinds[key]}, good {kinds['good']}, x array<double>")
-             .groupBy(key).agg(F.min(F.struct("good", "x")).alias("row")).orderBy(key).select("row.*").toPandas())
-    if found.empty:
-        return QualityModel(np.zeros(len(KINDS) + 5), 0.0)
-    return fit_preferences(np.array(found["x"].tolist()), found["good"].to_numpy() == 1)
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(rows, pa.list_(pa.float64()))], [key, "x"])
+
+    # Features are taken before the join, so that no text is shuffled.
+    kind = docs.schema[key].dataType.simpleString()
+    found = (docs.where(learn & F.col(key).isNotNull()).select(key, text).mapInArrow(measure, f"`{key}` {kind}, x array<double>")
+             .groupBy(key).agg(F.min("x").alias("x")).join(marked, key).select("good", "x").checkpoint())
+    size = len(KINDS) + 5
+    weights = np.zeros(size)
+    counts = {row.good: row["count"] for row in found.groupBy("good").count().collect()}
+    if len(counts) < 2:
+        return QualityModel(weights, 0.0)
+
+    def add_up(weights: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((2, BINS, size + 1, size + 1))
+            for batch in batches:
+                x = batch.column("x").flatten().to_numpy().reshape(-1, size)
+                sums += pair_sums(x, batch.column("good").to_numpy(), weights)
+            yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
+
+        parts = found.mapInArrow(run, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+        return parts.treeReduce(np.add).reshape(2, BINS, size + 1, size + 1)
+
+    for _ in range(STEPS):
+        step = newton_step(add_up(weights), weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-3:
+            break
+    score = F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+    # The last score of the lower part and the first of the upper one, by their place among all scores.
+    places = found.select(score.alias("score")).orderBy("score").rdd.zipWithIndex()
+    around = places.filter(lambda row: counts[0] - 1 <= row[1] <= counts[0]).map(lambda row: row[0].score).collect()
+    return QualityModel(weights, float(np.mean(around)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
