@@ -57,7 +57,8 @@ def start_live_dashboard(spark: SparkSession, folder: str, target: str, checkpoi
     feeds = [read_stream(spark, folder, name, max_files_per_trigger) for name in (RAW_EVENTS, RAW_ORDERS)]
 
     def write(batch: DataFrame, number: int) -> None:
-        result_rows(batch).coalesce(1).write.parquet(f"{target}/batch={number:012d}-{uuid.uuid4().hex[:8]}")
+        # Shuffled to one file: merely joining partitions would run all state and counting in one task.
+        result_rows(batch).repartition(1).write.parquet(f"{target}/batch={number:012d}-{uuid.uuid4().hex[:8]}")
 
     return (live_totals(counted_rows(*feeds)).writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())

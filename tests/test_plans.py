@@ -12,6 +12,8 @@ from plateflow.operators.loading import first_per_key
 from plateflow.operators.suggestions import recommend_restaurants
 from plateflow.plans import jobs, loads
 from plateflow.schemas import EVENTS
+from plateflow.session import fresh_dir
+from plateflow.streaming.dashboard import start_live_dashboard
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "MapInArrow")
@@ -88,3 +90,14 @@ def test_suggestions_are_merged_after_the_shuffle_by_buyer(spark):
     plan = plan_text(recommend_restaurants(orders))
     first = plan.index("Exchange hashpartitioning(user_id")
     assert "Aggregate" in plan[:first] and "Union" in plan[first:].splitlines()[1]
+
+
+def test_live_totals_are_counted_side_by_side(spark, monkeypatch, data_dir):
+    """Writing the live result to one file must not put all counting into one task."""
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **more: (plans.append(plan_text(self._df)), write(self, *args, **more)))
+    query = start_live_dashboard(spark, f"{data_dir}/sf0.001", fresh_dir(spark, "live"), fresh_dir(spark, "live-checkpoint"))
+    query.processAllAvailable()
+    query.stop()
+    assert plans and all("Coalesce" not in plan and "Exchange" in plan for plan in plans)
