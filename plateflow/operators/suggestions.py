@@ -50,9 +50,11 @@ def recommend_restaurants(orders: DataFrame, count: int = 5) -> DataFrame:
             .select("user_id", F.col("restaurant_id").alias("because_of"), F.explode(F.slice("others", 1, F.col("n") - 1 + count)).alias("other"))
             .select("user_id", F.col("other.restaurant_id").alias("restaurant_id"), F.struct(F.col("other.unlikeness").alias("unlikeness"), "because_of").alias("reason")))
     # Rows are dealt out by buyer before they are merged: merging sorts them, and a task that reads few buyers may make many.
+    # The number of shares is given, as shares joined by their compressed size would be large once they are sorted.
     # A known restaurant comes along without a reason, so that one aggregate both finds the best reason and leaves it out.
     marked = near.withColumn("known", F.lit(False)).unionByName(bought.select("user_id", "restaurant_id", F.lit(None).cast(near.schema["reason"].dataType).alias("reason"), F.lit(True).alias("known")))
-    best = marked.repartition("user_id").groupBy("user_id", "restaurant_id").agg(F.min("reason").alias("reason"), F.max("known").alias("known")).filter("NOT known")
+    shares = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best = marked.repartition(shares, "user_id").groupBy("user_id", "restaurant_id").agg(F.min("reason").alias("reason"), F.max("known").alias("known")).filter("NOT known")
     order = Window.partitionBy("user_id").orderBy("reason.unlikeness", "restaurant_id")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
             .select("user_id", "rank", "restaurant_id", "reason.because_of", (-F.col("reason.unlikeness")).alias("similarity")))
