@@ -26,6 +26,9 @@ BINS, WIDTH = 256, 0.125
 # Newton steps at most.
 STEPS = 25
 
+# Documents whose features one task adds up in a step: enough to outweigh starting it and handing on its sums.
+SHARE = 50_000
+
 # Kinds of bytes whose share of a text is a feature: capitals, digits, line ends, then signs.
 KINDS = [range(65, 91), range(48, 58), [10], b".,;:", b"!?", b"|", b"#$%&*+<=>@\\^_`~{}[]/", b"-'\"()", [0, *range(1, 9), *range(14, 32), 127]]
 MEMBER = np.array([[b in set(kind) for kind in KINDS] for b in range(256)], float)
@@ -109,6 +112,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "d
     counts = {row.good: row["count"] for row in found.groupBy("good").count().collect()}
     if len(counts) < 2:
         return QualityModel(weights, 0.0)
+    found = found.coalesce(-(-sum(counts.values()) // SHARE)).persist()
 
     def add_up(weights: np.ndarray) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +134,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "d
     # The last score of the lower part and the first of the upper one, by their place among all scores.
     places = found.select(score.alias("score")).orderBy("score").rdd.zipWithIndex()
     around = places.filter(lambda row: counts[0] - 1 <= row[1] <= counts[0]).map(lambda row: row[0].score).collect()
+    found.unpersist()
     return QualityModel(weights, float(np.mean(around)))
 
 
