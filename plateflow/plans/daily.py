@@ -46,7 +46,7 @@ def refresh_daily_metrics(warehouse: Warehouse) -> DataFrame:
     dates = sorted({row.day for part in dated for row in part.filter("day IS NOT NULL").distinct().collect()})
     if dates:
         tables = [warehouse.table(name).filter(_on(column, dates)) for name, column in DATED_BY.items()]
-        daily_metrics(*tables).coalesce(1).write.insertInto(warehouse.name(METRICS), overwrite=True)
+        daily_metrics(*tables).repartition(1).write.insertInto(warehouse.name(METRICS), overwrite=True)
     if any(new.values()):
         files = [(path,) for some in new.values() for path in some]
         spark.createDataFrame(files, "path string").coalesce(1).write.insertInto(warehouse.name(COUNTED))

@@ -61,19 +61,19 @@ def load_users(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def load_sessions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    warehouse.append_new("sessions", first_per_key(normalize_sessions(raw), "session_id", copies=False))
+    warehouse.append_copies("sessions", normalize_sessions(raw))
     return warehouse.table("sessions")
 
 
 def load_events(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Append new events. Ids grow with arrival, so only stored ids within the batch's span are read."""
     span = tuple(raw.agg(F.min("event_id"), F.max("event_id")).first())
-    warehouse.append_new("events", first_per_key(normalize_events(raw), "event_id", copies=False), span)
+    warehouse.append_copies("events", normalize_events(raw), span)
     return warehouse.table("events")
 
 
 def load_orders(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    warehouse.append_new("orders", first_per_key(normalize_orders(raw), "order_id", copies=False))
+    warehouse.append_copies("orders", normalize_orders(raw))
     return warehouse.table("orders")
 
 

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plateflow.operators.loading import first_per_key
 from plateflow.schemas import TABLES
 from plateflow.session import path_exists
 
 # The table that keeps the definitions of stored views.
 VIEWS = "stored_views"
 
+# Keys that are sent to every executor at most.
+FEW = 1_000_000
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -110,6 +114,34 @@ class Warehouse:
         fresh = rows.filter(F.col(key).isNotNull()).join(stored, key, "left_anti")
         fresh.select(*schema.names).write.insertInto(self.name(table))
 
+    def append_copies(self, table: str, rows: DataFrame, span: tuple | None = None) -> None:
+        """Like ``append_new``, for ``rows`` that may hold copies of a row: one of each key is appended.
+
+        Keys that come again, or are stored already, are found first, without the rest of their rows. If they are few, all
+        other rows go straight into the table from where they are read, and only copies are dealt out by key and merged.
+        Otherwise, or where Spark may not broadcast, all rows are dealt out by key.
+        """
+        schema, key = TABLES[table]
+        rows = rows.filter(F.col(key).isNotNull()).select(*schema.names)
+        if self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+            return self.append_new(table, first_per_key(rows, key, copies=False), span)
+        stored = self.table(table).select(key)
+        if span is not None:
+            stored = stored.filter(F.col(key).between(*span))
+        # A fixed number of shares keeps each of them small: keys are compressed well, and would be joined by their compressed size.
+        shares = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        seen = (rows.select(key, F.lit(1).alias("new"), F.lit(0).alias("old")).unionAll(stored.select(key, F.lit(0), F.lit(1)))
+                .repartition(shares, key).groupBy(key).agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+                .filter("new > 1 OR new > 0 AND old > 0").select(key, (F.col("old") > 0).alias("held")).persist())
+        try:
+            if seen.count() > FEW:
+                return self.append_new(table, first_per_key(rows, key, copies=False), span)
+            single = rows.join(F.broadcast(seen.select(key)), key, "left_anti")
+            copies = rows.join(F.broadcast(seen.filter("NOT held").select(key)), key, "left_semi")
+            self.append(table, single.unionByName(first_per_key(copies, key, copies=False)))
+        finally:
+            seen.unpersist()
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Append every row to a keyless table."""
         schema, _ = TABLES[table]

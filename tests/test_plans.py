@@ -76,6 +76,19 @@ def test_loading_events_shuffles_whole_rows_once(spark, monkeypatch):
     assert plans[0].count("Exchange hashpartitioning(event_id") == 2  # the rows, and the stored keys
 
 
+def test_loading_events_shuffles_only_copies_where_they_are_few(spark, monkeypatch):
+    warehouse = loads.new_warehouse(spark, "copies_plan")
+    plans = []
+    insert = DataFrameWriter.insertInto
+    monkeypatch.setattr(DataFrameWriter, "insertInto", lambda self, *args, **more: (plans.append(plan_text(self._df)), insert(self, *args, **more)))
+    raw = spark.createDataFrame([(i % 7, *[None] * (len(EVENTS) - 1)) for i in range(9)], ", ".join(f"{f.name} {'string' if f.name == 'cart_value' else f.dataType.simpleString()}" for f in EVENTS))
+    for _ in range(2):
+        assert sorted(r.event_id for r in loads.load_events(warehouse, raw).collect()) == list(range(7))
+    for plan in plans:
+        assert plan.count("REPARTITION_BY_COL") == 1 and "SortMergeJoin" not in plan
+        assert plan.index("LeftAnti") < plan.index("REPARTITION_BY_COL") < plan.index("LeftSemi")
+
+
 def test_rows_are_dealt_out_before_copies_are_merged(spark):
     """Merging whole rows sorts them; where they are read, that would hold a whole file split in memory."""
     rows = spark.range(9).select(F.col("id").alias("event_id"), F.col("id").cast("string").alias("city"))
